@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from artvet.functions import patterns as P
 
-FAST_HOPS = 24
+FAST_HOPS = 8
 
 
 def _byte_at(content: Column, pos: Column) -> Column:

@@ -138,46 +138,45 @@ def listing_counts(text: Column) -> Column:
 
 # --- per-fetch facts --------------------------------------------------------
 
-FACT_FIELDS = ["status", "format", "width", "height", "bytes", "md5", "is_magnatune",
-               "magnatune_image", "beatport", "itunes", "is_amazon", "amazon_image",
-               "listing_item", "listing"]
+IMAGE_FIELDS = ["format", "width", "height", "bytes", "md5"]
+DOCUMENT_FIELDS = ["magnatune_image", "beatport", "itunes", "amazon_image"]
+LISTING_FIELDS = ["listing_item", "listing"]
+PARTS = {"image": IMAGE_FIELDS, "documents": DOCUMENT_FIELDS, "listing": LISTING_FIELDS}
 
 
-def response_facts(responses: DataFrame) -> DataFrame:
-    """Per fetch: image profile and the facts its document holds, without the body.
+def response_facts(responses: DataFrame, parts: tuple[str, ...] = tuple(PARTS)) -> DataFrame:
+    """Per fetch: the requested facts (image profile, provider documents, listing counts).
 
-    Each extraction runs only on the URLs it applies to.
+    Each extraction runs only on the URLs it applies to, and only the parts a
+    query asks for are computed: the latest-fetch reduction keeps them in one
+    struct, which column pruning cannot see into.
     """
     ok = F.col("status") == 200
     text = document_text(F.col("content"))
     url = F.col("url")
-    is_mag = url.rlike(P.ROUTE_MAGNATUNE)
-    is_bp = url.startswith(P.BEATPORT_API_PREFIX)
-    is_it = url.startswith(P.ITUNES_LOOKUP_PREFIX)
-    is_amz = url.rlike(P.ROUTE_AMAZON)
-    item = U.group_or_null(url, P.ARCHIVE_LISTING_URL, 1)
-    # Only successful bodies are profiled; failures carry error pages, not images.
-    profiled = with_image_profile(
-        responses.where(F.col("url").isNotNull()).withColumn("_image", F.when(ok, F.col("content"))),
-        "_image")
-    return profiled.select(
-        "url", "status", "fetched_at",
-        F.when(ok, F.col("format")).alias("format"),
-        F.when(ok, F.col("width")).alias("width"),
-        F.when(ok, F.col("height")).alias("height"),
-        F.when(ok, F.col("bytes")).alias("bytes"),
-        F.when(ok, F.col("md5")).alias("md5"),
-        is_mag.alias("is_magnatune"),
-        F.when(ok & is_mag, magnatune_image(text)).alias("magnatune_image"),
-        F.when(ok & is_bp, beatport_widest(text)).alias("beatport"),
-        F.when(ok & is_it, itunes_artwork(text)).alias("itunes"),
-        is_amz.alias("is_amazon"),
-        F.when(ok & is_amz, amazon_image(text)).alias("amazon_image"),
-        item.alias("listing_item"),
-        F.when(ok & item.isNotNull(), listing_counts(text)).alias("listing"),
-    )
-
-
-def latest_facts(responses: DataFrame) -> DataFrame:
-    """One row per URL: the facts of its latest fetch."""
-    return latest_by_url(response_facts(responses), FACT_FIELDS)
+    cols = [F.col("url"), F.col("status"), F.col("fetched_at")]
+    df = responses.where(url.isNotNull())
+    if "image" in parts:
+        # Only successful bodies are profiled; failures carry error pages, not images.
+        df = with_image_profile(df.withColumn("_image", F.when(ok, F.col("content"))), "_image")
+        cols += [F.when(ok, F.col(c)).alias(c) for c in IMAGE_FIELDS]
+    if "documents" in parts:
+        is_mag = url.rlike(P.ROUTE_MAGNATUNE)
+        is_amz = url.rlike(P.ROUTE_AMAZON)
+        cols += [F.when(ok & is_mag, magnatune_image(text)).alias("magnatune_image"),
+                 F.when(ok & url.startswith(P.BEATPORT_API_PREFIX), beatport_widest(text))
+                 .alias("beatport"),
+                 F.when(ok & url.startswith(P.ITUNES_LOOKUP_PREFIX), itunes_artwork(text))
+                 .alias("itunes"),
+                 F.when(ok & is_amz, amazon_image(text)).alias("amazon_image")]
+    if "listing" in parts:
+        item = U.group_or_null(url, P.ARCHIVE_LISTING_URL, 1)
+        cols += [item.alias("listing_item"),
+                 F.when(ok & item.isNotNull(), listing_counts(text)).alias("listing")]
+    return df.select(*cols)
+
+
+def latest_facts(responses: DataFrame, parts: tuple[str, ...] = tuple(PARTS)) -> DataFrame:
+    """One row per URL: the requested facts of its latest fetch."""
+    fields = ["status"] + [f for p in parts for f in PARTS[p]]
+    return latest_by_url(response_facts(responses, parts), fields)

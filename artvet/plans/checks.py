@@ -25,28 +25,43 @@ REFERENCE_CHECKS = [
 FAILING_CHECKS = ("repeated_key", "null_key") + tuple(c for _, c, _, _ in REFERENCE_CHECKS)
 
 
-def _count(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "bad_rows")
+def _stack(df: DataFrame, table: str, checks: list[str]) -> DataFrame:
+    """One (table_name, check_name, bad_rows) row per check column of a one-row frame."""
+    pairs = ", ".join(f"'{c}', `{c}`" for c in checks)
+    return df.selectExpr(f"'{table}' AS table_name",
+                         f"stack({len(checks)}, {pairs}) AS (check_name, bad_rows)")
 
 
 def catalog_validate(cat: Catalog) -> DataFrame:
-    """Every key and reference check of the nine catalogue tables, zero counts included."""
+    """Every key and reference check of the nine catalogue tables, zero counts included.
+
+    Per table, one aggregation counts repeated and null keys; per referencing
+    table, one plan of left joins counts every dangling reference at once.
+    """
     parts = []
     for name in CATALOG_TABLES:
         df = getattr(cat, name)
         key = df.columns[0]
-        repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
-                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                    .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("bad_rows"))
-                    .select(F.lit(name).alias("table_name"), F.lit("repeated_key").alias("check_name"),
-                            "bad_rows"))
-        parts.append(repeated)
-        parts.append(_count(df.where(F.col(key).isNull()), name, "null_key"))
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        checks = counts.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))),
+                       F.lit(0)).cast("long").alias("repeated_key"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
+            .cast("long").alias("null_key"))
+        parts.append(_stack(checks, name, ["repeated_key", "null_key"]))
+    by_table: dict[str, list[tuple[str, str, str]]] = {}
     for table, check, col, ref in REFERENCE_CHECKS:
-        left = getattr(cat, table).where(F.col(col).isNotNull())
-        right = getattr(cat, ref).select(F.col("id").alias("_ref"))
-        parts.append(_count(left.join(right, F.col(col) == F.col("_ref"), "left_anti"), table, check))
+        by_table.setdefault(table, []).append((check, col, ref))
+    for table, checks in by_table.items():
+        df = getattr(cat, table)
+        flags = []
+        for i, (check, col, ref) in enumerate(checks):
+            ids = getattr(cat, ref).select(F.col("id").alias(f"_ref{i}"),
+                                           F.lit(True).alias(f"_hit{i}")).dropDuplicates([f"_ref{i}"])
+            df = df.join(ids, F.col(col) == F.col(f"_ref{i}"), "left")
+            flags.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+                         .cast("long").alias(check))
+        parts.append(_stack(df.agg(*flags), table, [c for c, _, _ in checks]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -77,31 +77,51 @@ def art_state(existing_art: DataFrame, earlier: DataFrame | None = None) -> Data
             .agg(F.sum("images").alias("images"), F.sum("fronts").alias("fronts")))
 
 
-def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params) -> DataFrame:
+PARAM_COLUMNS = ("_min_px", "_front_only", "_single_image", "_no_music")
+
+
+def with_params(rows: DataFrame, params: Params) -> DataFrame:
+    """Attaches one run's gates to every row as literal columns."""
+    return (rows.withColumn("_min_px", F.lit(params.min_px))
+            .withColumn("_front_only", F.lit(params.front_only))
+            .withColumn("_single_image", F.lit(params.single_image))
+            .withColumn("_no_music", F.lit(params.no_music)))
+
+
+def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params | None = None,
+        extra_blocklist: tuple[str, ...] = ()) -> DataFrame:
     """Adds image_url, the pre-budget ``pre_reason``, and image facts to each row.
 
-    ``rows`` needs ``mbid`` and ``url``; every other column is carried through.
+    ``rows`` needs ``mbid`` and ``url``; every other column is carried
+    through. Gates come from ``params``, or, when it is None, from the
+    per-row columns ``_min_px``, ``_front_only``, ``_single_image`` and
+    ``_no_music``, so that rows of several jobs are vetted by one plan.
     """
-    blocked = (art.where(F.col("fronts") > 0) if params.front_only else
-               art.where(F.col("images") > 0)).select(F.col("mbid").alias("_art_mbid"))
-    out = (rows.join(blocked.withColumn("_has_art", F.lit(True)),
-                     F.col("mbid") == F.col("_art_mbid"), "left").drop("_art_mbid"))
-    gated = params.single_image or params.no_music
+    gated = True
+    if params is not None:
+        rows = with_params(rows, params)
+        gated = params.single_image or params.no_music
+        extra_blocklist = tuple(params.extra_blocklist) + tuple(extra_blocklist)
+    held = art.where(F.col("images") > 0).select(
+        F.col("mbid").alias("_art_mbid"), (F.col("fronts") > 0).alias("_has_front"))
+    out = rows.join(held, F.col("mbid") == F.col("_art_mbid"), "left")
+    has_art = F.when(F.col("_front_only"), F.col("_has_front")).otherwise(
+        F.col("_art_mbid").isNotNull())
+    out = out.withColumn("_has_art", F.coalesce(has_art, F.lit(False))).drop("_art_mbid", "_has_front")
     if gated:
         out = listing_gates(out, facts)
+    else:
+        out = out.withColumn("single_image", F.lit(True)).withColumn("no_music", F.lit(True))
     out = resolve_urls(out, facts)
     images = facts.select(F.col("url").alias("_img_url"), F.col("status").alias("http_status"),
                           "format", "width", "height", "md5")
     out = out.join(images, U.spread_null_key(F.col("image_url"), F.col("url")) == F.col("_img_url"),
                    "left").drop("_img_url")
-    listing_ok = F.lit(True)
-    if params.single_image:
-        listing_ok = listing_ok & F.col("single_image")
-    if params.no_music:
-        listing_ok = listing_ok & F.col("no_music")
-    w, h = F.col("width"), F.col("height")
-    small = (F.lit(params.min_px > 0) & ((w < params.min_px) | (h < params.min_px)))
-    reason = (F.when(F.coalesce(F.col("_has_art"), F.lit(False)), "has_art")
+    listing_ok = ((~F.col("_single_image") | F.col("single_image"))
+                  & (~F.col("_no_music") | F.col("no_music")))
+    w, h, px = F.col("width"), F.col("height"), F.col("_min_px")
+    small = (px > 0) & ((w < px) | (h < px))
+    reason = (F.when(F.col("_has_art"), "has_art")
               .when(~listing_ok, "listing_rejected")
               .when(F.col("status") != "ok", F.col("status"))
               .when(U.basename(F.col("image_url")).isNull(), "no_basename")
@@ -109,12 +129,10 @@ def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params) -> Da
               .when(F.coalesce(F.col("format") != "jpeg", F.lit(True)), "not_jpeg")
               .when(F.coalesce(small, F.lit(False)), "too_small")
               .when(w.isNull() | h.isNull() | (w == 0) | (h == 0), "no_dimensions")
-              .when(F.col("md5").isin(*blocklist(params.extra_blocklist)), "placeholder_hash")
+              .when(F.col("md5").isin(*blocklist(extra_blocklist)), "placeholder_hash")
               .otherwise("accepted"))
-    out = out.withColumn("pre_reason", reason).drop("_has_art")
-    if gated:
-        out = out.drop("single_image", "no_music")
-    return out
+    return (out.withColumn("pre_reason", reason)
+            .drop("_has_art", "single_image", "no_music", *PARAM_COLUMNS))
 
 
 def _key(order: Sequence[str]) -> Column:
@@ -144,10 +162,31 @@ def apply_budget(vetted: DataFrame, order: Sequence[str], max_accepted: int) ->
             .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))
 
 
+def apply_grouped_budget(vetted: DataFrame, group: str, order: Sequence[str],
+                         max_accepted: int) -> DataFrame:
+    """Per ``group`` value, over_budget for every row after its max-th accepted one.
+
+    One distributed running count serves every group at once.
+    """
+    counted = ordered_positions(vetted, [F.col(c) for c in order], group=[group], position="_pos",
+                                flag=F.col("pre_reason") == "accepted", before="_before")
+    out = counted.withColumn("reason", F.when(F.lit(max_accepted <= 0)
+                                              | (F.col("_before") >= max_accepted), "over_budget")
+                             .otherwise(F.col("pre_reason"))).drop("_pos", "_before")
+    image_reason = F.col("reason").isin(*IMAGE_REASONS)
+    return (out.withColumn("x_dim", F.when(image_reason, F.col("width")).cast("int"))
+            .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))
+
+
 def decide(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params,
            order: Sequence[str]) -> DataFrame:
-    """Vetting and budget in one plan: every input row with its final reason."""
-    return apply_budget(vet(rows, facts, art, params), order, params.max)
+    """Vetting and budget: every input row with its final reason.
+
+    The vetted rows are checkpointed so that the budget cutoff and the rows
+    it marks read the same materialised result.
+    """
+    vetted = vet(rows, facts, art, params).checkpoint(eager=True)
+    return apply_budget(vetted, order, params.max)
 
 
 def success_budget(vetted: DataFrame, order: Sequence[str], max_accepted: int) -> DataFrame:

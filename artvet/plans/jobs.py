@@ -9,7 +9,7 @@ two outboxes; ``run_*`` functions write all three for one run id.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from artvet.operators.manifest import art_type_ids, manifest_read
 from artvet.operators.responses import latest_facts
 from artvet.plans import decide as D
 from artvet.plans import outbox as O
-from artvet.plans.selections import candidates
+from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
 DECISION_COLUMNS = ["job", "position", "mbid", "url", "image_url", "reason", "x_dim", "y_dim"]
@@ -74,31 +74,63 @@ JOBS: dict[str, JobSpec] = {j.name: j for j in [
 ]}
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """Everything a job reads, as lazy DataFrames."""
+    """Everything a job reads.
+
+    ``facts`` (the latest fetch facts per URL, without bodies) is computed
+    once and checkpointed on first use: every vetting join reads it, and the
+    jobs would otherwise rescan the fetch log for each join.
+    """
 
-    catalog: Catalog
-    facts: DataFrame
-    existing_art: DataFrame
-    lines: DataFrame
+    def __init__(self, catalog: Catalog, responses: DataFrame, existing_art: DataFrame,
+                 lines: DataFrame):
+        self.catalog = catalog
+        self.responses = responses
+        self.existing_art = existing_art
+        self.lines = lines
 
     @classmethod
     def read(cls, spark: SparkSession, base: str) -> "Inputs":
-        return cls(Catalog.read(spark, base), latest_facts(read_responses(spark, base)),
+        return cls(Catalog.read(spark, base), read_responses(spark, base),
                    read_existing_art(spark, base), read_manifest_lines(spark, base))
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        return latest_facts(self.responses).checkpoint(eager=True)
 
-def catalog_job_decided(inputs: Inputs, spec: JobSpec, max_accepted: int = D.P.DEFAULT_MAX,
-                        art: DataFrame | None = None) -> DataFrame:
-    """All decision columns of a catalogue job (internal facts included)."""
-    rows = (candidates(inputs.catalog, spec.selection)
-            .select("position", "mbid", "url", F.col("rel").cast("string").alias("rel"))
+
+def _job_table(spark: SparkSession, specs: list[JobSpec]) -> DataFrame:
+    """One row per job with its selection and gates (a parameter table, never data)."""
+    rows = [(j.name, j.selection, j.min_px, j.front_only, j.single_image, j.no_music) for j in specs]
+    return spark.createDataFrame(rows, "job string, selection string, _min_px int, "
+                                       "_front_only boolean, _single_image boolean, _no_music boolean")
+
+
+def jobs_decided(inputs: Inputs, specs: list[JobSpec], max_accepted: int = D.P.DEFAULT_MAX,
+                 art: DataFrame | None = None) -> DataFrame:
+    """All decision columns of several catalogue jobs, vetted by one plan.
+
+    Every selection's manifest is built and numbered in one pass; each job's
+    rows carry its gates as columns, so the art, listing, resolution and
+    image joins run once for all jobs; each job keeps its own budget.
+    """
+    spark = inputs.lines.sparkSession
+    selections = tuple(dict.fromkeys(j.selection for j in specs))
+    cands = all_candidates(inputs.catalog, selections)
+    rows = (cands.join(F.broadcast(_job_table(spark, specs)), "selection")
+            .select("job", "position", "mbid", "url", F.col("rel").cast("string").alias("rel"),
+                    *D.PARAM_COLUMNS)
             .withColumn("types", F.lit(None).cast("string"))
             .withColumn("comment", F.lit(None).cast("string")))
     art = art if art is not None else D.releases_with_art(inputs.existing_art)
-    decided = D.decide(rows, inputs.facts, art, spec.params(max_accepted), ["position"])
-    return decided.withColumn("job", F.lit(spec.name))
+    vetted = D.vet(rows, inputs.facts, art)
+    return D.apply_grouped_budget(vetted, "job", ["position"], max_accepted)
+
+
+def catalog_job_decided(inputs: Inputs, spec: JobSpec, max_accepted: int = D.P.DEFAULT_MAX,
+                        art: DataFrame | None = None) -> DataFrame:
+    """All decision columns of one catalogue job (internal facts included)."""
+    return jobs_decided(inputs, [spec], max_accepted, art)
 
 
 def catalog_job(inputs: Inputs, spec: JobSpec | str, max_accepted: int = D.P.DEFAULT_MAX) -> DataFrame:
@@ -109,10 +141,7 @@ def catalog_job(inputs: Inputs, spec: JobSpec | str, max_accepted: int = D.P.DEF
 
 def all_jobs(inputs: Inputs, max_accepted: int = D.P.DEFAULT_MAX) -> DataFrame:
     """Every catalogue job against one art snapshot; each keeps its own budget."""
-    art = D.releases_with_art(inputs.existing_art)
-    parts = [catalog_job_decided(inputs, spec, max_accepted, art).select(*DECISION_COLUMNS)
-             for spec in JOBS.values()]
-    return reduce(DataFrame.unionByName, parts)
+    return jobs_decided(inputs, list(JOBS.values()), max_accepted).select(*DECISION_COLUMNS)
 
 
 def decision_reason_summary(decisions: DataFrame) -> DataFrame:

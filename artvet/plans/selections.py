@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,46 +67,132 @@ SELECTIONS: dict[str, Selection] = {s.name: s for s in [
 MANIFEST_COLUMNS = ["mbid", "url", "source_url", "link_id", "rel", "position"]
 
 
-@dataclass(frozen=True)
-class Stages:
-    """The rows surviving each stage of one selection, before ordering."""
-
-    matched: DataFrame
-    settled: DataFrame
-    exclusive: DataFrame
-    candidates: DataFrame
-
-
-def _matched(cat: Catalog, sel: Selection) -> DataFrame:
-    urls = cat.url.select(F.col("id").alias("_uid"), F.col("url").alias("source_url"))
-    rels = cat.releases.select(F.col("id").alias("_rid"), F.col("gid").alias("mbid"))
-    edges = cat.l_release_url.select(F.col("id").alias("link_id"), "link", "entity0",
-                                     "entity1", "edits_pending", "last_updated")
-    if sel.link_type_id is not None:
-        kinds = cat.link.select(F.col("id").alias("link_id_of_kind"),
-                                F.col("link_type").alias("link_type_id"))
-        type_ok = F.col("link_type_id") == F.lit(sel.link_type_id)
-    else:
-        kinds = LK.link_kinds(cat)
-        type_ok = F.col("link_type").isin(*sel.link_types)
-    return (edges
-            .join(urls.where(F.col("source_url").rlike(sel.url_pattern)),
-                  F.col("entity1") == F.col("_uid"))
-            .join(kinds.where(type_ok), F.col("link") == F.col("link_id_of_kind"))
-            .join(rels, F.col("entity0") == F.col("_rid"))
-            .select("link_id", "entity0", "entity1", "edits_pending", "last_updated",
-                    "source_url", "mbid"))
-
-
-def _exclusive(cat: Catalog, sel: Selection, rows: DataFrame) -> DataFrame:
-    if sel.exclusivity == COVER:
-        busy = LK.multi_cover_releases(cat).select("release_id")
-        shared = LK.shared_cover_urls(cat).select("url_id")
-    else:
-        busy = LK.multi_link_releases(cat).select("release_id")
-        shared = LK.shared_urls(cat).select("url_id")
-    return (rows.join(busy, F.col("entity0") == F.col("release_id"), "left_anti")
-            .join(shared, F.col("entity1") == F.col("url_id"), "left_anti"))
+STAGES = ("matched", "settled", "exclusive", "candidates")
+
+
+def _tags(names: tuple[str, ...]) -> Column:
+    """The selections whose URL pattern the URL text matches."""
+    return F.filter(F.array(*[F.when(F.col("url").rlike(SELECTIONS[n].url_pattern), F.lit(n))
+                              for n in names]), lambda x: x.isNotNull())
+
+
+def _by_selection(values: dict[str, Column | bool], default: bool | None = False) -> Column:
+    """A per-row value chosen by the row's selection name."""
+    out = None
+    for name, value in values.items():
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = (F.when(F.col("selection") == name, v) if out is None
+               else out.when(F.col("selection") == name, v))
+    return out if default is None else out.otherwise(F.lit(default))
+
+
+def _degrees(cat: Catalog, kinds: DataFrame):
+    """Per-release and per-URL link counts over the whole link table.
+
+    Cover counts include only links whose URL row exists. Every count is a
+    partial aggregation, so heavily linked URLs collapse before the shuffle.
+    """
+    typed = cat.l_release_url.select("link", "entity0", "entity1").join(
+        kinds, F.col("link") == F.col("link_id_of_kind"), "left")
+    urls = cat.url.select(F.col("id").alias("_uid"))
+    cover = (typed.where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
+             .join(urls, F.col("entity1") == F.col("_uid"), "left_semi"))
+    rel_cover = cover.groupBy(F.col("entity0").alias("_rid")).agg(
+        F.count(F.lit(1)).alias("_rel_cover"))
+    rel_store = (typed.where(F.col("link_type").isNotNull()
+                             & (F.col("link_type") != F.lit(P.LICENSE)))
+                 .groupBy(F.col("entity0").alias("_rid")).agg(F.count(F.lit(1)).alias("_rel_store")))
+    url_cover = cover.groupBy(F.col("entity1").alias("_xid")).agg(
+        F.count(F.lit(1)).alias("_url_cover"))
+    url_all = typed.groupBy(F.col("entity1").alias("_xid")).agg(F.count(F.lit(1)).alias("_url_all"))
+    return rel_cover, rel_store, url_cover, url_all
+
+
+def selection_rows(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Every link matching a selection's URL pattern, with its stage flags.
+
+    One plan serves all selections: URLs are tagged with the patterns they
+    match at the URL scan, the links to those URLs are joined once, degrees
+    are aggregated once over the whole link table, and each selection's
+    exclusivity rule and catalogue conditions become boolean columns.
+    Columns: selection, link_id, entity0, entity1, source_url, mbid,
+    last_updated, matched, settled, exclusive, candidate.
+    """
+    names = tuple(names or SELECTIONS)
+    sels = [SELECTIONS[n] for n in names]
+    kinds = (cat.link.select(F.col("id").alias("link_id_of_kind"),
+                             F.col("link_type").alias("link_type_id"))
+             .join(F.broadcast(cat.link_type.select(F.col("id").alias("link_type_id"),
+                                                    F.col("name").alias("link_type"))),
+                   "link_type_id", "left"))
+    tagged = (cat.url.select(F.col("id").alias("_uid"), F.col("url").alias("source_url"),
+                             _tags(names).alias("_tags"))
+              .where(F.size("_tags") > 0))
+    rels = cat.releases.select(F.col("id").alias("_rid0"), F.col("gid").alias("mbid"))
+    edges = (cat.l_release_url.select(F.col("id").alias("link_id"), "link", "entity0", "entity1",
+                                      "edits_pending", "last_updated")
+             .join(tagged, F.col("entity1") == F.col("_uid"))
+             .join(kinds, F.col("link") == F.col("link_id_of_kind"))
+             .join(rels, F.col("entity0") == F.col("_rid0"))
+             .select("link_id", "entity0", "entity1", "edits_pending", "last_updated",
+                     "source_url", "mbid", "link_type_id", "link_type",
+                     F.explode("_tags").alias("selection")))
+    type_ok = _by_selection({
+        s.name: (F.col("link_type_id") == F.lit(s.link_type_id)) if s.link_type_id is not None
+        else F.col("link_type").isin(*s.link_types) for s in sels})
+    rows = edges.withColumn("matched", F.coalesce(type_ok, F.lit(False))).where("matched")
+
+    rel_cover, rel_store, url_cover, url_all = _degrees(cat, kinds)
+    rows = (rows.join(rel_cover, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
+            .join(rel_store, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
+            .join(url_cover, F.col("entity1") == F.col("_xid"), "left").drop("_xid")
+            .join(url_all, F.col("entity1") == F.col("_xid"), "left").drop("_xid"))
+
+    def at_most_one(c):
+        return F.coalesce(F.col(c), F.lit(0)) <= 1
+
+    exclusive = _by_selection({
+        s.name: (at_most_one("_rel_cover") & at_most_one("_url_cover")) if s.exclusivity == COVER
+        else (at_most_one("_rel_store") & at_most_one("_url_all")) for s in sels})
+    settled = F.col("edits_pending") == 0
+    rows = (rows.withColumn("settled", settled)
+            .withColumn("exclusive", settled & exclusive)
+            .drop("_rel_cover", "_rel_store", "_url_cover", "_url_all"))
+
+    ok = F.col("exclusive")
+    if any(s.missing_art_flag for s in sels):
+        absent = cat.release_meta.where(
+            F.col("cover_art_presence") == F.lit(P.PRESENCE_ABSENT)).select(
+            F.col("id").alias("_mid"), F.lit(True).alias("_absent")).dropDuplicates(["_mid"])
+        rows = rows.join(absent, F.col("entity0") == F.col("_mid"), "left").drop("_mid")
+        ok = ok & (~_by_selection({s.name: s.missing_art_flag for s in sels})
+                   | F.coalesce("_absent", F.lit(False)))
+    if any(s.digital_media for s in sels):
+        digital = LK.digital_media_releases(cat).select(F.col("release_id").alias("_did"),
+                                                        F.lit(True).alias("_digital"))
+        rows = rows.join(digital, F.col("entity0") == F.col("_did"), "left").drop("_did")
+        ok = ok & (~_by_selection({s.name: s.digital_media for s in sels})
+                   | F.coalesce("_digital", F.lit(False)))
+    if any(s.catalog_number for s in sels):
+        needs = _by_selection({s.name: s.catalog_number for s in sels})
+        labels = (cat.release_label.where(F.col("label") == F.lit(P.JAMENDO_LABEL_ID))
+                  .select(F.col("release").alias("_lrel"), F.col("catalog_number").alias("_cat"))
+                  .where(F.col("_cat").isNotNull()).distinct()
+                  .withColumn("_label_ok", F.lit(True)))
+        key = F.when(needs, U.jamendo_catalog_key(F.col("source_url")))
+        rows = rows.join(labels, (F.col("entity0") == F.col("_lrel"))
+                         & (U.spread_null_key(key, F.col("link_id")) == F.col("_cat")), "left")
+        ok = ok & (~needs | F.coalesce("_label_ok", F.lit(False)))
+    if any(s.companion for s in sels):
+        needs = _by_selection({s.name: s.companion for s in sels})
+        pages = _companion_pages(cat).distinct().withColumn("_companion", F.lit(True))
+        page = F.when(needs, U.archive_details_url(F.col("source_url")))
+        rows = rows.join(pages, (F.col("entity0") == F.col("_crel"))
+                         & (U.spread_null_key(page, F.col("link_id")) == F.col("_cpage")), "left")
+        ok = ok & (~needs | F.coalesce("_companion", F.lit(False)))
+    return rows.withColumn("candidate", ok).select(
+        "selection", "link_id", "entity0", "entity1", "source_url", "mbid", "last_updated",
+        "matched", "settled", "exclusive", "candidate")
 
 
 def _companion_pages(cat: Catalog) -> DataFrame:
@@ -122,43 +207,15 @@ def _companion_pages(cat: Catalog) -> DataFrame:
                     U.archive_www_host(F.col("url")).alias("_cpage")))
 
 
-def _conditions(cat: Catalog, sel: Selection, rows: DataFrame) -> DataFrame:
-    if sel.missing_art_flag:
-        absent = cat.release_meta.where(
-            F.col("cover_art_presence") == F.lit(P.PRESENCE_ABSENT)).select(
-            F.col("id").alias("_mid"))
-        rows = rows.join(absent, F.col("entity0") == F.col("_mid"), "left_semi")
-    if sel.digital_media:
-        digital = LK.digital_media_releases(cat).select(F.col("release_id").alias("_did"))
-        rows = rows.join(digital, F.col("entity0") == F.col("_did"), "left_semi")
-    if sel.catalog_number:
-        labels = cat.release_label.where(F.col("label") == F.lit(P.JAMENDO_LABEL_ID)).select(
-            F.col("release").alias("_lrel"), F.col("catalog_number").alias("_cat"))
-        rows = rows.join(labels, (F.col("entity0") == F.col("_lrel"))
-                         & (U.jamendo_catalog_key(F.col("source_url")) == F.col("_cat")),
-                         "left_semi")
-    if sel.companion:
-        rows = rows.join(_companion_pages(cat),
-                         (F.col("entity0") == F.col("_crel"))
-                         & (U.archive_details_url(F.col("source_url")) == F.col("_cpage")),
-                         "left_semi")
-    return rows
-
-
-def stages(cat: Catalog, sel: Selection) -> Stages:
-    matched = _matched(cat, sel)
-    settled = matched.where(F.col("edits_pending") == 0)
-    exclusive = _exclusive(cat, sel, settled)
-    return Stages(matched, settled, exclusive, _conditions(cat, sel, exclusive))
-
-
-def _manifest_rows(cat: Catalog, sel: Selection) -> DataFrame:
-    """Unordered manifest rows of one selection."""
-    rows = stages(cat, sel).candidates
-    emitted = sel.emit(F.col("source_url")) if sel.emit else F.col("source_url")
-    rel = F.col("link_id") if sel.remove_link else F.lit(None).cast("long")
-    return rows.select("mbid", emitted.alias("url"), "source_url", "link_id", rel.alias("rel"),
-                       "last_updated")
+def _manifest_rows(cat: Catalog, names: tuple[str, ...]) -> DataFrame:
+    """Unordered manifest rows of the named selections."""
+    rows = selection_rows(cat, names).where("candidate")
+    emitted = _by_selection({n: SELECTIONS[n].emit(F.col("source_url")) if SELECTIONS[n].emit
+                             else F.col("source_url") for n in names}, default=None)
+    rel = F.when(_by_selection({n: SELECTIONS[n].remove_link for n in names}), F.col("link_id"))
+    desc = _by_selection({n: SELECTIONS[n].descending for n in names})
+    return rows.select("selection", "mbid", emitted.alias("url"), "source_url", "link_id",
+                       rel.cast("long").alias("rel"), "last_updated", desc.alias("_desc"))
 
 
 def _order_keys(descending: Column | bool) -> list[Column]:
@@ -169,37 +226,32 @@ def _order_keys(descending: Column | bool) -> list[Column]:
             F.col("link_id").asc()]
 
 
+def all_candidates(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Every named selection's manifest in one plan, numbered per selection."""
+    names = tuple(names or SELECTIONS)
+    ranked = ordered_positions(_manifest_rows(cat, names), _order_keys(F.col("_desc")),
+                               group=["selection"])
+    return ranked.select("selection", "link_id", "mbid", "url", "source_url", "rel", "position",
+                         "last_updated")
+
+
 def candidates(cat: Catalog, sel: Selection | str) -> DataFrame:
     """The manifest of one selection, with its 1-based position."""
     sel = SELECTIONS[sel] if isinstance(sel, str) else sel
-    ranked = ordered_positions(_manifest_rows(cat, sel), _order_keys(sel.descending))
     cols = MANIFEST_COLUMNS + (["last_updated"] if sel.last_updated else [])
-    return ranked.select(*cols)
-
-
-def all_candidates(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
-    """Every selection's manifest in one plan, tagged with the selection name."""
-    names = names or tuple(SELECTIONS)
-    parts = [_manifest_rows(cat, SELECTIONS[n]).withColumn("selection", F.lit(n))
-             .withColumn("_desc", F.lit(SELECTIONS[n].descending)) for n in names]
-    union = reduce(DataFrame.unionByName, parts)
-    ranked = ordered_positions(union, _order_keys(F.col("_desc")), group=["selection"])
-    return ranked.select("selection", "link_id", "mbid", "url", "source_url", "rel", "position")
+    return all_candidates(cat, (sel.name,)).select(*cols)
 
 
 def candidate_funnel(cat: Catalog) -> DataFrame:
-    """Links surviving each selection stage, per selection."""
-    names = ["matched", "settled", "exclusive", "candidates"]
-    rows = []
-    for name, sel in SELECTIONS.items():
-        st = stages(cat, sel)
-        for stage, df in zip(names, [st.matched, st.settled, st.exclusive, st.candidates]):
-            rows.append(df.agg(F.count(F.lit(1)).alias("n"))
-                        .select(F.lit(name).alias("selection"), F.lit(stage).alias("stage"), "n"))
-    counts = reduce(DataFrame.unionByName, rows)
-    return (counts.groupBy("selection").pivot("stage", names).agg(F.sum("n"))
+    """Links surviving each selection stage, per selection (zero rows included)."""
+    names = list(SELECTIONS)
+    counts = (selection_rows(cat).groupBy("selection")
+              .agg(*[F.count_if(F.col(c)).alias(n) for c, n in
+                     zip(["matched", "settled", "exclusive", "candidate"], STAGES)]))
+    every = cat.link_type.sparkSession.createDataFrame([(n,) for n in names], "selection string")
+    return (every.join(counts, "selection", "left")
             .select("selection", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                                   for n in names]))
+                                   for n in STAGES]))
 
 
 def provider_url_matches(cat: Catalog) -> DataFrame:

@@ -40,8 +40,9 @@ def _inputs(spark: SparkSession, base: str) -> J.Inputs:
     return J.Inputs.read(spark, base)
 
 
-def _facts(spark: SparkSession, base: str) -> DataFrame:
-    return latest_facts(read_responses(spark, base))
+def _facts(spark: SparkSession, base: str, *parts: str) -> DataFrame:
+    """Latest fetch facts per URL, limited to the named parts when given."""
+    return latest_facts(read_responses(spark, base), parts or ("image", "documents", "listing"))
 
 
 def _manifest(spark: SparkSession, base: str) -> DataFrame:
@@ -195,23 +196,23 @@ def art_type_ids(spark, base):
 
 
 def listing_gates(spark, base):
-    return LS.listing_gates(_manifest(spark, base), _facts(spark, base)).select(
+    return LS.listing_gates(_manifest(spark, base), _facts(spark, base, "listing")).select(
         "file", "line_no", "item", "single_image", "no_music")
 
 
 def resolve_urls(spark, base):
-    return RV.resolve_urls(_manifest(spark, base), _facts(spark, base)).select(
+    return RV.resolve_urls(_manifest(spark, base), _facts(spark, base, "documents")).select(
         "file", "line_no", "url", "provider", "lookup_url", "image_url", "status")
 
 
 def url_basename(spark, base):
-    resolved = RV.resolve_urls(_manifest(spark, base), _facts(spark, base))
+    resolved = RV.resolve_urls(_manifest(spark, base), _facts(spark, base, "documents"))
     return RV.url_basename(resolved.where(F.col("status") == "ok")).select(
         "file", "line_no", "image_url", "basename")
 
 
 def fetch_outcomes(spark, base):
-    facts = _facts(spark, base)
+    facts = _inputs(spark, base).facts
     resolved = RV.resolve_urls(_manifest(spark, base), facts).where(F.col("status") == "ok")
     st = facts.select(F.col("url").alias("_u"), F.col("status").alias("http_status"))
     return (resolved.join(st, U.spread_null_key(F.col("image_url"), F.col("url")) == F.col("_u"),
@@ -223,7 +224,8 @@ def fetch_outcomes(spark, base):
 
 def _resolver(provider):
     def run(spark, base):
-        return RV.resolve_provider(_manifest(spark, base), _facts(spark, base), provider)
+        return RV.resolve_provider(_manifest(spark, base), _facts(spark, base, "documents"),
+                                   provider)
     run.__name__ = f"resolve_{provider}"
     run.__doc__ = f"The {provider} resolver over the manifest URLs its route matches."
     return run
@@ -243,22 +245,22 @@ def latest_responses(spark, base):
 
 
 def widest_rendition(spark, base):
-    facts = _facts(spark, base)
+    facts = _facts(spark, base, "documents")
     return (facts.where(F.col("url").startswith(P.BEATPORT_API_PREFIX) & (F.col("status") == 200))
             .select("url", F.col("beatport.parsed").alias("parsed"),
                     F.col("beatport.width").alias("width"), F.col("beatport.url").alias("image_url")))
 
 
 def image_profile(spark, base):
-    return IM.image_profile(_facts(spark, base))
+    return IM.image_profile(_facts(spark, base, "image"))
 
 
 def placeholder_hash_matches(spark, base):
-    return IM.placeholder_hash_matches(IM.image_profile(_facts(spark, base)))
+    return IM.placeholder_hash_matches(IM.image_profile(_facts(spark, base, "image")))
 
 
 def repeated_image_digests(spark, base):
-    return IM.repeated_image_digests(IM.image_profile(_facts(spark, base)))
+    return IM.repeated_image_digests(IM.image_profile(_facts(spark, base, "image")))
 
 
 def listing_files(spark, base):
@@ -266,7 +268,7 @@ def listing_files(spark, base):
 
 
 def listing_profile(spark, base):
-    return LS.listing_profile(_facts(spark, base))
+    return LS.listing_profile(_facts(spark, base, "listing"))
 
 
 # --- decisions and jobs -------------------------------------------------------------

@@ -8,6 +8,8 @@ in :mod:`artvet.plans.jobs`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ from artvet.plans import decide as D
 from artvet.plans import jobs as J
 from artvet.plans import outbox as O
 from artvet.plans import selections as S
+from artvet.session import checkpoint_dir
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
+from artvet.streaming import streams as ST
 
 DEFAULT_NOTE = ("Cover image from {$url} ({$local}, {$identify_output}); the release had no "
                 "artwork. Image dimensions: {$x_dim}x{$y_dim}.")
@@ -351,3 +355,30 @@ job_jamendo = _job("job_jamendo")
 job_beatport = _job("job_beatport")
 job_itunes = _job("job_itunes")
 job_amazon = _job("job_amazon")
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, kind: str) -> str:
+    """A fresh state folder for one run of a stream, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{kind}-{uuid.uuid4().hex}"
+
+
+def manifest_stream_decisions(spark, base):
+    """Streams the manifest lines through vetting; the final decisions over all of them."""
+    inputs = _inputs(spark, base)
+    lines = ST.stream_table(spark, f"{base.rstrip('/')}/manifest.parquet", "manifest")
+    return ST.manifest_stream_decisions(lines, inputs.facts, inputs.existing_art,
+                                        _stream_state(spark, "manifest"))
+
+
+def edge_stream_candidates(spark, base):
+    """Streams the link rows; every selection's candidates once all have arrived."""
+    edges = ST.stream_table(spark, f"{base.rstrip('/')}/l_release_url.parquet", "l_release_url")
+    return ST.edge_stream_candidates(edges, _cat(spark, base), _stream_state(spark, "edges"))
+
+
+def responses_stream_profile(spark, base):
+    """Streams the fetch log; the image profile of each URL's latest fetch."""
+    responses = ST.stream_table(spark, f"{base.rstrip('/')}/responses.parquet", "responses")
+    return ST.responses_stream_profile(responses, _stream_state(spark, "responses"))

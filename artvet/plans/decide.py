@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from artvet.functions import patterns as P
@@ -89,15 +89,16 @@ def with_params(rows: DataFrame, params: Params) -> DataFrame:
 
 
 def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params | None = None,
-        extra_blocklist: tuple[str, ...] = ()) -> DataFrame:
+        extra_blocklist: tuple[str, ...] = (), gated: bool = True) -> DataFrame:
     """Adds image_url, the pre-budget ``pre_reason``, and image facts to each row.
 
     ``rows`` needs ``mbid`` and ``url``; every other column is carried
     through. Gates come from ``params``, or, when it is None, from the
     per-row columns ``_min_px``, ``_front_only``, ``_single_image`` and
-    ``_no_music``, so that rows of several jobs are vetted by one plan.
+    ``_no_music``, so that rows of several jobs are vetted by one plan;
+    ``gated`` says whether any row has a listing gate on (only then are the
+    listing counts joined).
     """
-    gated = True
     if params is not None:
         rows = with_params(rows, params)
         gated = params.single_image or params.no_music
@@ -162,17 +163,40 @@ def apply_budget(vetted: DataFrame, order: Sequence[str], max_accepted: int) ->
             .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))
 
 
+GROUP_TOPK_LIMIT = 1000
+
+
 def apply_grouped_budget(vetted: DataFrame, group: str, order: Sequence[str],
                          max_accepted: int) -> DataFrame:
     """Per ``group`` value, over_budget for every row after its max-th accepted one.
 
-    One distributed running count serves every group at once.
+    For budgets up to ``GROUP_TOPK_LIMIT`` each group's cutoff is a top-k:
+    ``row_number() <= max`` is planned as a group limit applied before the
+    shuffle, so at most ``max`` keys per group and task move, and the cutoffs
+    (one row per group) are broadcast back. Larger budgets use one
+    distributed running count for all groups. ``vetted`` should be
+    materialised, since it is read twice.
     """
-    counted = ordered_positions(vetted, [F.col(c) for c in order], group=[group], position="_pos",
-                                flag=F.col("pre_reason") == "accepted", before="_before")
-    out = counted.withColumn("reason", F.when(F.lit(max_accepted <= 0)
-                                              | (F.col("_before") >= max_accepted), "over_budget")
-                             .otherwise(F.col("pre_reason"))).drop("_pos", "_before")
+    key = _key(order)
+    if max_accepted <= 0:
+        out = vetted.withColumn("reason", F.lit("over_budget"))
+    elif max_accepted <= GROUP_TOPK_LIMIT:
+        ranked = (vetted.where(F.col("pre_reason") == "accepted").select(group, *order)
+                  .withColumn("_rn", F.row_number().over(
+                      Window.partitionBy(group).orderBy(*[F.col(c) for c in order])))
+                  .where(F.col("_rn") <= max_accepted))
+        cuts = (ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.max(key).alias("_cut"))
+                .where(F.col("_n") >= max_accepted).select(group, "_cut"))
+        joined = vetted.join(F.broadcast(cuts), group, "left")
+        over = F.coalesce(key > F.col("_cut"), F.lit(False))
+        out = joined.withColumn("reason", F.when(over, "over_budget")
+                                .otherwise(F.col("pre_reason"))).drop("_cut")
+    else:
+        counted = ordered_positions(vetted, [F.col(c) for c in order], group=[group],
+                                    position="_pos", flag=F.col("pre_reason") == "accepted",
+                                    before="_before")
+        out = counted.withColumn("reason", F.when(F.col("_before") >= max_accepted, "over_budget")
+                                 .otherwise(F.col("pre_reason"))).drop("_pos", "_before")
     image_reason = F.col("reason").isin(*IMAGE_REASONS)
     return (out.withColumn("x_dim", F.when(image_reason, F.col("width")).cast("int"))
             .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))

@@ -9,7 +9,6 @@ two outboxes; ``run_*`` functions write all three for one run id.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +87,27 @@ class Inputs:
         self.responses = responses
         self.existing_art = existing_art
         self.lines = lines
+        self._facts: dict[tuple[str, ...], DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, base: str) -> "Inputs":
         return cls(Catalog.read(spark, base), read_responses(spark, base),
                    read_existing_art(spark, base), read_manifest_lines(spark, base))
 
-    @cached_property
+    @property
     def facts(self) -> DataFrame:
-        return latest_facts(self.responses).checkpoint(eager=True)
+        return self.facts_for(("image", "documents", "listing"))
+
+    def facts_for(self, parts: tuple[str, ...]) -> DataFrame:
+        """The latest fetch facts limited to ``parts``, computed and checkpointed once each."""
+        key = tuple(sorted(parts))
+        if key not in self._facts:
+            self._facts[key] = latest_facts(self.responses, key).checkpoint(eager=True)
+        return self._facts[key]
+
+    def vetting_facts(self, gated: bool) -> DataFrame:
+        """Facts for vetting: listing counts only when a listing gate is on."""
+        return self.facts_for(("image", "documents", "listing") if gated else ("image", "documents"))
 
 
 def _job_table(spark: SparkSession, specs: list[JobSpec]) -> DataFrame:
@@ -123,7 +134,8 @@ def jobs_decided(inputs: Inputs, specs: list[JobSpec], max_accepted: int = D.P.D
             .withColumn("types", F.lit(None).cast("string"))
             .withColumn("comment", F.lit(None).cast("string")))
     art = art if art is not None else D.releases_with_art(inputs.existing_art)
-    vetted = D.vet(rows, inputs.facts, art)
+    gated = any(j.single_image or j.no_music for j in specs)
+    vetted = D.vet(rows, inputs.vetting_facts(gated), art, gated=gated).checkpoint(eager=True)
     return D.apply_grouped_budget(vetted, "job", ["position"], max_accepted)
 
 
@@ -152,7 +164,8 @@ def manifest_decided(inputs: Inputs, params: D.Params, earlier: DataFrame | None
     """All decision columns of the manifest job, optionally after earlier runs' submissions."""
     rows = manifest_read(inputs.lines)
     art = D.art_state(inputs.existing_art, earlier)
-    return D.decide(rows, inputs.facts, art, params, MANIFEST_KEYS)
+    facts = inputs.vetting_facts(params.single_image or params.no_music)
+    return D.decide(rows, facts, art, params, MANIFEST_KEYS)
 
 
 def manifest_job(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
@@ -163,7 +176,8 @@ def manifest_job(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
 def manifest_vetted(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
     """Manifest rows with their pre-budget reason (the reason under an unlimited budget)."""
     rows = manifest_read(inputs.lines)
-    return D.vet(rows, inputs.facts, D.releases_with_art(inputs.existing_art), params)
+    facts = inputs.vetting_facts(params.single_image or params.no_music)
+    return D.vet(rows, facts, D.releases_with_art(inputs.existing_art), params)
 
 
 # --- writing runs -------------------------------------------------------------
@@ -229,12 +243,13 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
     """
     if params.max <= 0:
         raise ValueError("max must be above 0")
-    spark = inputs.facts.sparkSession
+    spark = inputs.lines.sparkSession
     no_art = D.releases_with_art(inputs.existing_art).where(F.lit(False))
     snapshot = D.releases_with_art(inputs.existing_art)
     blocked = (snapshot.where(F.col("fronts") > 0) if params.front_only
                else snapshot.where(F.col("images") > 0)).select("mbid")
-    eligible = (D.vet(manifest_read(inputs.lines), inputs.facts, no_art, params)
+    facts = inputs.vetting_facts(params.single_image or params.no_music)
+    eligible = (D.vet(manifest_read(inputs.lines), facts, no_art, params)
                 .where(F.col("pre_reason") == "accepted")
                 .join(blocked, "mbid", "left_anti")
                 .transform(art_type_ids)

@@ -87,25 +87,25 @@ def _by_selection(values: dict[str, Column | bool], default: bool | None = False
 
 
 def _degrees(cat: Catalog, kinds: DataFrame):
-    """Per-release and per-URL link counts over the whole link table.
+    """Per-release and per-URL link counts over the whole link table, from one scan.
 
-    Cover counts include only links whose URL row exists. Every count is a
-    partial aggregation, so heavily linked URLs collapse before the shuffle.
+    Cover counts include only links whose URL row exists. The URL-side
+    counts group by the join key of the URL-existence join, so they reuse its
+    partitioning; every count is a partial aggregation, so heavily linked
+    URLs collapse before the shuffle.
     """
-    typed = cat.l_release_url.select("link", "entity0", "entity1").join(
-        kinds, F.col("link") == F.col("link_id_of_kind"), "left")
-    urls = cat.url.select(F.col("id").alias("_uid"))
-    cover = (typed.where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
-             .join(urls, F.col("entity1") == F.col("_uid"), "left_semi"))
-    rel_cover = cover.groupBy(F.col("entity0").alias("_rid")).agg(
-        F.count(F.lit(1)).alias("_rel_cover"))
-    rel_store = (typed.where(F.col("link_type").isNotNull()
-                             & (F.col("link_type") != F.lit(P.LICENSE)))
-                 .groupBy(F.col("entity0").alias("_rid")).agg(F.count(F.lit(1)).alias("_rel_store")))
-    url_cover = cover.groupBy(F.col("entity1").alias("_xid")).agg(
-        F.count(F.lit(1)).alias("_url_cover"))
-    url_all = typed.groupBy(F.col("entity1").alias("_xid")).agg(F.count(F.lit(1)).alias("_url_all"))
-    return rel_cover, rel_store, url_cover, url_all
+    urls = cat.url.select(F.col("id").alias("_uid"), F.lit(True).alias("_has_url"))
+    typed = (cat.l_release_url.select("link", "entity0", "entity1")
+             .join(kinds, F.col("link") == F.col("link_id_of_kind"), "left")
+             .join(urls, F.col("entity1") == F.col("_uid"), "left"))
+    cover = F.coalesce((F.col("link_type") == F.lit(P.COVER_ART_LINK)) & F.col("_has_url"),
+                       F.lit(False))
+    store = F.coalesce(F.col("link_type") != F.lit(P.LICENSE), F.lit(False))
+    rel = typed.groupBy(F.col("entity0").alias("_rid")).agg(
+        F.count_if(cover).alias("_rel_cover"), F.count_if(store).alias("_rel_store"))
+    url = typed.groupBy(F.col("entity1").alias("_xid")).agg(
+        F.count_if(cover).alias("_url_cover"), F.count(F.lit(1)).alias("_url_all"))
+    return rel, url
 
 
 def selection_rows(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
@@ -142,11 +142,9 @@ def selection_rows(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFr
         else F.col("link_type").isin(*s.link_types) for s in sels})
     rows = edges.withColumn("matched", F.coalesce(type_ok, F.lit(False))).where("matched")
 
-    rel_cover, rel_store, url_cover, url_all = _degrees(cat, kinds)
-    rows = (rows.join(rel_cover, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
-            .join(rel_store, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
-            .join(url_cover, F.col("entity1") == F.col("_xid"), "left").drop("_xid")
-            .join(url_all, F.col("entity1") == F.col("_xid"), "left").drop("_xid"))
+    rel_deg, url_deg = _degrees(cat, kinds)
+    rows = (rows.join(rel_deg, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
+            .join(url_deg, F.col("entity1") == F.col("_xid"), "left").drop("_xid"))
 
     def at_most_one(c):
         return F.coalesce(F.col(c), F.lit(0)) <= 1

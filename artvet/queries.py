@@ -281,7 +281,8 @@ def decision_log(spark, base, params: D.Params = D.Params()):
     """The manifest's rows, numbered by (file, line_no), vetted under ``params``."""
     inputs = _inputs(spark, base)
     rows = ordered_positions(M.manifest_read(inputs.lines), [F.col("file"), F.col("line_no")])
-    decided = D.decide(rows, inputs.facts, D.releases_with_art(inputs.existing_art), params,
+    facts = inputs.vetting_facts(params.single_image or params.no_music)
+    decided = D.decide(rows, facts, D.releases_with_art(inputs.existing_art), params,
                        ["position"])
     return decided.select("position", "mbid", "url", "image_url", "reason", "x_dim", "y_dim")
 
@@ -368,7 +369,7 @@ def manifest_stream_decisions(spark, base):
     """Streams the manifest lines through vetting; the final decisions over all of them."""
     inputs = _inputs(spark, base)
     lines = ST.stream_table(spark, f"{base.rstrip('/')}/manifest.parquet", "manifest")
-    return ST.manifest_stream_decisions(lines, inputs.facts, inputs.existing_art,
+    return ST.manifest_stream_decisions(lines, inputs.vetting_facts(False), inputs.existing_art,
                                         _stream_state(spark, "manifest"))
 
 

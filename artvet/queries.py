@@ -120,7 +120,8 @@ def candidate_funnel(spark, base):
 
 
 def candidates_all_providers(spark, base):
-    return S.all_candidates(_cat(spark, base))
+    return S.all_candidates(_cat(spark, base)).select(
+        "selection", "link_id", "mbid", "url", "source_url", "rel", "position")
 
 
 def approx_top_linked_urls(spark, base):

@@ -14,7 +14,7 @@ from compare import duck, rows_of_duck, rows_of_spark
 ORACLES = oracle_queries()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)

@@ -124,7 +124,7 @@ def slot_values() -> dict[str, Column]:
     return {
         "url": F.col("url"),
         "mbid": F.col("mbid"),
-        "local": F.lit("remote"),
+        "local": F.col("source"),
         "x_dim": F.col("x_dim").cast("string"),
         "y_dim": F.col("y_dim").cast("string"),
         "identify_output": F.when(F.col("x_dim").isNotNull() & F.col("y_dim").isNotNull(),
@@ -156,6 +156,8 @@ def render_template(template: str) -> Column:
 
 
 def render_notes(accepted: DataFrame, note: str, remove_note: str) -> DataFrame:
+    if "source" not in accepted.columns:
+        accepted = accepted.withColumn("source", F.lit("remote"))
     return (accepted.withColumn("note", render_template(note))
             .withColumn("remove_note", render_template(remove_note)))
 

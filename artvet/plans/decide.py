@@ -89,7 +89,8 @@ def with_params(rows: DataFrame, params: Params) -> DataFrame:
 
 
 def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params | None = None,
-        extra_blocklist: tuple[str, ...] = (), gated: bool = True) -> DataFrame:
+        extra_blocklist: tuple[str, ...] = (), gated: bool = True,
+        local: DataFrame | None = None) -> DataFrame:
     """Adds image_url, the pre-budget ``pre_reason``, and image facts to each row.
 
     ``rows`` needs ``mbid`` and ``url``; every other column is carried
@@ -97,7 +98,10 @@ def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params | None
     per-row columns ``_min_px``, ``_front_only``, ``_single_image`` and
     ``_no_music``, so that rows of several jobs are vetted by one plan;
     ``gated`` says whether any row has a listing gate on (only then are the
-    listing counts joined).
+    listing counts joined). ``local`` holds the facts of stored image files
+    (see :mod:`artvet.sources.assets`): a row whose url names one uses that
+    file as it is, with no resolution, fetch or minimum size, and is tagged
+    ``source = 'local'``; every other row is ``'remote'``.
     """
     if params is not None:
         rows = with_params(rows, params)
@@ -118,15 +122,28 @@ def vet(rows: DataFrame, facts: DataFrame, art: DataFrame, params: Params | None
                           "format", "width", "height", "md5")
     out = out.join(images, U.spread_null_key(F.col("image_url"), F.col("url")) == F.col("_img_url"),
                    "left").drop("_img_url")
+    if local is not None:
+        stored = local.select(F.col("path").alias("_lpath"),
+                              *[F.col(c).alias(f"_l{c}") for c in ("format", "width", "height", "md5")])
+        out = out.join(stored, F.col("url") == F.col("_lpath"), "left")
+        is_local = F.col("_lpath").isNotNull()
+        for c in ("format", "width", "height", "md5"):
+            out = out.withColumn(c, F.when(is_local, F.col(f"_l{c}")).otherwise(F.col(c)))
+        out = (out.withColumn("image_url", F.when(is_local, F.col("url")).otherwise(F.col("image_url")))
+               .withColumn("source", F.when(is_local, "local").otherwise("remote"))
+               .drop("_lpath", "_lformat", "_lwidth", "_lheight", "_lmd5"))
+    else:
+        out = out.withColumn("source", F.lit("remote"))
+    remote = F.col("source") == "remote"
     listing_ok = ((~F.col("_single_image") | F.col("single_image"))
                   & (~F.col("_no_music") | F.col("no_music")))
     w, h, px = F.col("width"), F.col("height"), F.col("_min_px")
-    small = (px > 0) & ((w < px) | (h < px))
+    small = remote & (px > 0) & ((w < px) | (h < px))
     reason = (F.when(F.col("_has_art"), "has_art")
               .when(~listing_ok, "listing_rejected")
-              .when(F.col("status") != "ok", F.col("status"))
-              .when(U.basename(F.col("image_url")).isNull(), "no_basename")
-              .when(F.coalesce(F.col("http_status") != 200, F.lit(True)), "fetch_failed")
+              .when(remote & (F.col("status") != "ok"), F.col("status"))
+              .when(remote & U.basename(F.col("image_url")).isNull(), "no_basename")
+              .when(remote & F.coalesce(F.col("http_status") != 200, F.lit(True)), "fetch_failed")
               .when(F.coalesce(F.col("format") != "jpeg", F.lit(True)), "not_jpeg")
               .when(F.coalesce(small, F.lit(False)), "too_small")
               .when(w.isNull() | h.isNull() | (w == 0) | (h == 0), "no_dimensions")

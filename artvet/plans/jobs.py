@@ -82,17 +82,19 @@ class Inputs:
     """
 
     def __init__(self, catalog: Catalog, responses: DataFrame, existing_art: DataFrame,
-                 lines: DataFrame):
+                 lines: DataFrame, assets: DataFrame | None = None):
         self.catalog = catalog
         self.responses = responses
         self.existing_art = existing_art
         self.lines = lines
+        self.assets = assets
         self._facts: dict[tuple[str, ...], DataFrame] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, base: str) -> "Inputs":
+    def read(cls, spark: SparkSession, base: str, assets: DataFrame | None = None) -> "Inputs":
+        """The tables under ``base``; ``assets`` are facts of stored image files, if any."""
         return cls(Catalog.read(spark, base), read_responses(spark, base),
-                   read_existing_art(spark, base), read_manifest_lines(spark, base))
+                   read_existing_art(spark, base), read_manifest_lines(spark, base), assets)
 
     @property
     def facts(self) -> DataFrame:
@@ -165,7 +167,8 @@ def manifest_decided(inputs: Inputs, params: D.Params, earlier: DataFrame | None
     rows = manifest_read(inputs.lines)
     art = D.art_state(inputs.existing_art, earlier)
     facts = inputs.vetting_facts(params.single_image or params.no_music)
-    return D.decide(rows, facts, art, params, MANIFEST_KEYS)
+    vetted = D.vet(rows, facts, art, params, local=inputs.assets).checkpoint(eager=True)
+    return D.apply_budget(vetted, MANIFEST_KEYS, params.max)
 
 
 def manifest_job(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
@@ -177,7 +180,7 @@ def manifest_vetted(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
     """Manifest rows with their pre-budget reason (the reason under an unlimited budget)."""
     rows = manifest_read(inputs.lines)
     facts = inputs.vetting_facts(params.single_image or params.no_music)
-    return D.vet(rows, facts, D.releases_with_art(inputs.existing_art), params)
+    return D.vet(rows, facts, D.releases_with_art(inputs.existing_art), params, local=inputs.assets)
 
 
 # --- writing runs -------------------------------------------------------------
@@ -249,7 +252,7 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
     blocked = (snapshot.where(F.col("fronts") > 0) if params.front_only
                else snapshot.where(F.col("images") > 0)).select("mbid")
     facts = inputs.vetting_facts(params.single_image or params.no_music)
-    eligible = (D.vet(manifest_read(inputs.lines), facts, no_art, params)
+    eligible = (D.vet(manifest_read(inputs.lines), facts, no_art, params, local=inputs.assets)
                 .where(F.col("pre_reason") == "accepted")
                 .join(blocked, "mbid", "left_anti")
                 .transform(art_type_ids)

@@ -304,8 +304,9 @@ def test_budget_marks_rows_after_the_nth_accepted(spark):
 
 
 def test_note_templates(spark):
-    rows = spark.createDataFrame([("http://u.example/1", "m1", 600, 250), ("http://u.example/2", "m2", None, None)],
-                                 "url string, mbid string, x_dim int, y_dim int")
+    rows = spark.createDataFrame([("http://u.example/1", "m1", 600, 250, "remote"),
+                                  ("http://u.example/2", "m2", None, None, "remote")],
+                                 "url string, mbid string, x_dim int, y_dim int, source string")
     note = M.render_template("{$local} {$x_dim}x{$y_dim} from {$url} ({$identify_output}) {notaslot}")
     got = [r.n for r in rows.select(note.alias("n")).collect()]
     assert got == ["remote 600x250 from http://u.example/1 (JPEG 600x250) {notaslot}",

@@ -87,24 +87,27 @@ def _by_selection(values: dict[str, Column | bool], default: bool | None = False
 
 
 def _degrees(cat: Catalog, kinds: DataFrame):
-    """Per-release and per-URL link counts over the whole link table, from one scan.
+    """Per-release and per-URL link counts over the whole link table.
 
-    Cover counts include only links whose URL row exists. The URL-side
-    counts group by the join key of the URL-existence join, so they reuse its
-    partitioning; every count is a partial aggregation, so heavily linked
-    URLs collapse before the shuffle.
+    Cover counts include only links whose URL row exists; only cover links
+    (one release per URL, never the hub licence URLs) are joined with the
+    URL table for that check. Both count tables are unions aggregated with
+    partial aggregation, so a URL linked from a large share of all rows
+    collapses map-side instead of loading one task.
     """
-    urls = cat.url.select(F.col("id").alias("_uid"), F.lit(True).alias("_has_url"))
     typed = (cat.l_release_url.select("link", "entity0", "entity1")
-             .join(kinds, F.col("link") == F.col("link_id_of_kind"), "left")
-             .join(urls, F.col("entity1") == F.col("_uid"), "left"))
-    cover = F.coalesce((F.col("link_type") == F.lit(P.COVER_ART_LINK)) & F.col("_has_url"),
-                       F.lit(False))
-    store = F.coalesce(F.col("link_type") != F.lit(P.LICENSE), F.lit(False))
-    rel = typed.groupBy(F.col("entity0").alias("_rid")).agg(
-        F.count_if(cover).alias("_rel_cover"), F.count_if(store).alias("_rel_store"))
-    url = typed.groupBy(F.col("entity1").alias("_xid")).agg(
-        F.count_if(cover).alias("_url_cover"), F.count(F.lit(1)).alias("_url_all"))
+             .join(kinds, F.col("link") == F.col("link_id_of_kind"), "left"))
+    urls = cat.url.select(F.col("id").alias("_uid"))
+    cover = (typed.where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
+             .join(urls, F.col("entity1") == F.col("_uid"), "left_semi"))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    store = typed.where(F.col("link_type").isNotNull() & (F.col("link_type") != F.lit(P.LICENSE)))
+    rel = (cover.select(F.col("entity0").alias("_rid"), one.alias("_c"), zero.alias("_s"))
+           .unionByName(store.select(F.col("entity0").alias("_rid"), zero.alias("_c"), one.alias("_s")))
+           .groupBy("_rid").agg(F.sum("_c").alias("_rel_cover"), F.sum("_s").alias("_rel_store")))
+    url = (cover.select(F.col("entity1").alias("_xid"), one.alias("_c"), zero.alias("_a"))
+           .unionByName(typed.select(F.col("entity1").alias("_xid"), zero.alias("_c"), one.alias("_a")))
+           .groupBy("_xid").agg(F.sum("_c").alias("_url_cover"), F.sum("_a").alias("_url_all")))
     return rel, url
 
 

@@ -49,10 +49,18 @@ def test_vetting_plans_never_shuffle_bodies(spark, small):
     assert not [k for k in FORBIDDEN if k in executed(vetted)]
 
 
-def test_selection_plan_scans_link_table_for_degrees_once(spark, small):
-    plan = executed(S.selection_rows(S.Catalog.read(spark, small), ("cdbaby",)))
-    scans = re.findall(r"FileScan parquet [^\n]*l_release_url", plan)
-    assert 1 <= len(scans) <= 3
+def test_link_degrees_aggregate_before_shuffling(spark, small):
+    """Hub URLs collapse map-side; only cover links are joined with the URL table."""
+    cat = S.Catalog.read(spark, small)
+    kinds = S.LK.link_kinds(cat)
+    rel, url = S._degrees(cat, kinds)
+    for df, key in ((rel, "_rid"), (url, "_xid")):
+        plan = executed(df)
+        assert re.search(rf"HashAggregate\(keys=\[{key}#\d+L?\], functions=\[partial_sum", plan)
+    plan = executed(url)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("entity1" in line for line in semi)
+    assert "cover art link" in plan
 
 
 def test_filters_reach_the_scan(spark, small):

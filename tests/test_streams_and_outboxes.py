@@ -131,3 +131,15 @@ def test_entry_folder_is_never_named_by_library(small):
             if name.endswith((".py", ".sql")):
                 text = open(os.path.join(folder, name)).read()
                 assert "/root/testdata" not in text
+
+
+def test_materialised_fetch_facts_give_the_same_decisions(spark, small, scratch):
+    inputs = J.Inputs.read(spark, small)
+    J.write_fetch_facts(inputs.responses, f"{scratch}/facts")
+    stored = J.Inputs(inputs.catalog, inputs.responses, inputs.existing_art, inputs.lines,
+                      fetch_facts=spark.read.parquet(f"{scratch}/facts"))
+    cols = J.MANIFEST_DECISION_COLUMNS
+    params = D.Params(single_image=True, min_px=100)
+    assert rows(J.manifest_job(stored, params), cols) == rows(J.manifest_job(inputs, params), cols)
+    jcols = J.DECISION_COLUMNS
+    assert rows(J.all_jobs(stored), jcols) == rows(J.all_jobs(inputs), jcols)

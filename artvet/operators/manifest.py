@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from artvet.functions import patterns as P
 
 FIELDS = ["mbid", "url", "types", "comment", "rel"]
-READ_COLUMNS = ["file", "line_no", *FIELDS]
 
 
 def manifest_read(lines: DataFrame) -> DataFrame:
@@ -112,7 +111,6 @@ def normalized_rel(c: str = "rel") -> Column:
 # --- edit-note templates ------------------------------------------------------
 
 SLOT = re.compile(r"\{\$([A-Za-z_][A-Za-z0-9_]*)\}")
-NOTE_SLOTS = ("url", "mbid", "local", "x_dim", "y_dim", "identify_output")
 
 
 class TemplateError(ValueError):

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from artvet.functions import patterns as P
 from artvet.functions import urls as U
 
-PROVIDERS = ("magnatune", "jamendo", "beatport", "itunes", "amazon")
-RESOLVED_COLUMNS = ["url", "provider", "lookup_url", "image_url", "status"]
-
-
 def route(url_col: str = "url") -> DataFrame:
     """(provider, lookup_url, jamendo image) column expressions for a URL column."""
     url = F.col(url_col)

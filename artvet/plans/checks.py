@@ -22,7 +22,6 @@ REFERENCE_CHECKS = [
     ("release_meta", "unknown_release", "id", "releases"),
     ("release_label", "unknown_release", "release", "releases"),
 ]
-FAILING_CHECKS = ("repeated_key", "null_key") + tuple(c for _, c, _, _ in REFERENCE_CHECKS)
 
 
 def _stack(df: DataFrame, table: str, checks: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from artvet.operators.manifest import art_type_ids, manifest_read
 from artvet.operators.responses import latest_facts
 from artvet.plans import decide as D
 from artvet.plans import outbox as O
+from artvet.plans.checks import assert_catalog_valid
 from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
@@ -204,13 +205,16 @@ def manifest_vetted(inputs: Inputs, params: D.Params = D.Params()) -> DataFrame:
 # --- writing runs -------------------------------------------------------------
 
 def run_catalog_job(inputs: Inputs, spec: JobSpec | str, out_base: str, run_id: int,
-                    max_accepted: int = D.P.DEFAULT_MAX) -> DataFrame:
+                    max_accepted: int = D.P.DEFAULT_MAX, validate: bool = True) -> DataFrame:
     """Runs one catalogue job and writes its decisions and outboxes for ``run_id``.
 
-    The decisions are checkpointed once, so the outboxes derive from exactly
-    the rows in the log.
+    With ``validate`` the catalogue's key and reference checks run first and
+    any failure stops the job before anything is written. The decisions are
+    checkpointed once, so the outboxes derive from exactly the rows in the log.
     """
     spec = JOBS[spec] if isinstance(spec, str) else spec
+    if validate:
+        assert_catalog_valid(inputs.catalog)
     decided = catalog_job_decided(inputs, spec, max_accepted).checkpoint(eager=True)
     subs = O.submissions(decided, ["position"], spec.note, spec.remove_note)
     removals = O.link_removals(subs, ["position"])

@@ -71,10 +71,6 @@ class Catalog:
         return Catalog(**fields)
 
 
-def read_catalog(spark: SparkSession, base: str) -> Catalog:
-    return Catalog.read(spark, base)
-
-
 def read_responses(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "responses")
 

@@ -143,3 +143,16 @@ def test_materialised_fetch_facts_give_the_same_decisions(spark, small, scratch)
     assert rows(J.manifest_job(stored, params), cols) == rows(J.manifest_job(inputs, params), cols)
     jcols = J.DECISION_COLUMNS
     assert rows(J.all_jobs(stored), jcols) == rows(J.all_jobs(inputs), jcols)
+
+
+def test_catalog_job_stops_on_a_failed_catalogue_check(spark, small, scratch):
+    import pytest
+    inputs = J.Inputs.read(spark, small)
+    # A made-up link row pointing at a release that does not exist.
+    extra = spark.createDataFrame([(10**15, 1, 10**15, 1, 0, None)],
+                                  inputs.catalog.l_release_url.schema)
+    broken = J.Inputs(inputs.catalog.with_edges(inputs.catalog.l_release_url.unionByName(extra)),
+                      inputs.responses, inputs.existing_art, inputs.lines)
+    with pytest.raises(ValueError, match="unknown_release"):
+        J.run_catalog_job(broken, "job_cdbaby", f"{scratch}/out", run_id=1)
+    assert not os.path.exists(f"{scratch}/out")

@@ -18,6 +18,7 @@ from artvet.operators.responses import latest_facts
 from artvet.plans import decide as D
 from artvet.plans import outbox as O
 from artvet.plans.checks import assert_catalog_valid
+from artvet.operators.ordering import ordered_positions
 from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
@@ -258,58 +259,75 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
                          job: str = "job_manifest") -> DataFrame:
     """Repeats budgeted runs until one accepts nothing; records the run that accepted each line.
 
-    Everything but the art state is vetted once and checkpointed: a line is
-    eligible in a run when it passes every other gate, its release had no
-    (front) art before the first run, no earlier run gave its release art
-    (for front-only jobs, only front submissions count) and it was not
-    accepted before. Each run takes the first ``max`` eligible lines. With
-    ``out_base``, each run's submissions are written under its own run id and
-    a restart resumes after the last completed run.
+    A line is eligible when it passes every gate and its release had no (front)
+    art before the first run. Run k takes, in (file, line_no) order, the first
+    ``max`` eligible lines not taken before whose release no earlier run gave
+    art (for front-only jobs, only front submissions give art).
+
+    Runs are settled in bulk: the remaining eligible lines are ranked, each
+    gets the provisional run ``(rank - 1) div max``, and the first line whose
+    release was already served by an earlier provisional run marks the first
+    run that blocking can change. Every run before it is exact and is settled
+    in one pass; blocked lines and settled lines leave the pool and the rest
+    is ranked again. Passes grow with blocking events, not with runs. With
+    ``out_base``, each settled run's submissions are written under its own run
+    id and a restart resumes after the last written run.
     """
     if params.max <= 0:
         raise ValueError("max must be above 0")
     spark = inputs.lines.sparkSession
     no_art = D.releases_with_art(inputs.existing_art).where(F.lit(False))
     snapshot = D.releases_with_art(inputs.existing_art)
-    blocked = (snapshot.where(F.col("fronts") > 0) if params.front_only
-               else snapshot.where(F.col("images") > 0)).select("mbid")
+    held = (snapshot.where(F.col("fronts") > 0) if params.front_only
+            else snapshot.where(F.col("images") > 0)).select("mbid")
     facts = inputs.vetting_facts(params.single_image or params.no_music)
     eligible = (D.vet(manifest_read(inputs.lines), facts, no_art, params, local=inputs.assets)
                 .where(F.col("pre_reason") == "accepted")
-                .join(blocked, "mbid", "left_anti")
+                .join(held, "mbid", "left_anti")
                 .transform(art_type_ids)
                 .select("file", "line_no", "mbid", "image_url", "type_ids",
-                        F.array_contains("type_ids", D.P.FRONT_TYPE_ID).alias("_front"))
+                        (F.array_contains("type_ids", D.P.FRONT_TYPE_ID) | F.lit(not params.front_only))
+                        .alias("_gives_art"))
                 .checkpoint(eager=True))
     subs_path = f"{out_base.rstrip('/')}/submissions" if out_base else None
-    done: DataFrame | None = None
-    run = 0
+    settled: DataFrame | None = None
+    last_run = 0
     if subs_path:
         prior = earlier_submissions(spark, out_base, job, -1)
         if prior is not None and not prior.isEmpty():
-            done = prior.select("file", "line_no", F.col("run_id").cast("int").alias("run"))
-            run = done.agg(F.max("run")).first()[0]
+            settled = prior.select("file", "line_no", F.col("run_id").cast("int").alias("run"))
+            last_run = settled.agg(F.max("run")).first()[0]
     while True:
-        run += 1
-        remaining = eligible
-        if done is not None:
-            given = eligible.join(done.select("file", "line_no"), ["file", "line_no"], "left_semi")
-            givers = given if not params.front_only else given.where("_front")
-            remaining = (eligible.join(done.select("file", "line_no"), ["file", "line_no"],
-                                       "left_anti")
-                         .join(givers.select("mbid"), "mbid", "left_anti"))
-        taken = (remaining.orderBy("file", "line_no").limit(params.max)
-                 .select("file", "line_no", F.lit(run).alias("run"))
-                 .checkpoint(eager=True))
-        if taken.isEmpty():
+        pool = eligible
+        if settled is not None:
+            given = (eligible.join(settled.select("file", "line_no"), ["file", "line_no"], "left_semi")
+                     .where("_gives_art").select("mbid").distinct())
+            pool = (eligible.join(settled.select("file", "line_no"), ["file", "line_no"], "left_anti")
+                    .join(given, "mbid", "left_anti"))
+        ranked = ordered_positions(pool, [F.col("file"), F.col("line_no")], position="_rank")
+        ranked = ranked.withColumn("_w", F.floor((F.col("_rank") - 1) / params.max).cast("long"))
+        first = (ranked.where("_gives_art").groupBy("mbid").agg(F.min("_w").alias("_first_w")))
+        marked = ranked.join(first, "mbid", "left").withColumn(
+            "_blocked", F.coalesce(F.col("_w") > F.col("_first_w"), F.lit(False)))
+        marked = marked.checkpoint(eager=True)
+        stats = marked.agg(F.min(F.when(F.col("_blocked"), F.col("_w"))).alias("cut"),
+                           F.max("_w").alias("top")).first()
+        if stats.top is None:
             break
+        # A blocked line always sits after its release's first run, so cut >= 1.
+        limit = stats.cut if stats.cut is not None else stats.top + 1
+        done = (marked.where(F.col("_w") < limit)
+                .select("file", "line_no", (F.col("_w") + 1 + last_run).cast("int").alias("run"))
+                .checkpoint(eager=True))
         if subs_path:
-            O.write_partitioned(taken.join(eligible, ["file", "line_no"])
-                                .select("file", "line_no", "mbid", "image_url", "type_ids"),
-                                subs_path, job, run)
-        done = taken if done is None else done.unionByName(taken).checkpoint(eager=True)
-    if done is None:
+            for run in range(last_run + 1, last_run + limit + 1):
+                O.write_partitioned(done.where(F.col("run") == run).join(eligible, ["file", "line_no"])
+                                    .select("file", "line_no", "mbid", "image_url", "type_ids"),
+                                    subs_path, job, run)
+        settled = done if settled is None else settled.unionByName(done).checkpoint(eager=True)
+        last_run += limit
+    if settled is None:
         return eligible.where(F.lit(False)).select("file", "line_no", F.lit(0).alias("run"),
                                                    "mbid", "image_url")
-    return done.join(eligible, ["file", "line_no"]).select(
+    return settled.join(eligible, ["file", "line_no"]).select(
         "file", "line_no", F.col("run").cast("int").alias("run"), "mbid", "image_url")

@@ -123,3 +123,23 @@ def test_decision_reasons_cover_every_row_once(spark, small):
     df = Q.job_manifest(spark, small)
     assert df.count() == df.select("file", "line_no").distinct().count()
     assert df.where(~F.col("reason").isin(*D.REASONS)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("budget,front_only", [(1, False), (2, True), (3, False), (7, True), (100, False)])
+def test_runs_until_exhausted_matches_sequential_runs(spark, data_root, worlds, scale, budget, front_only):
+    world = worlds[scale]
+    inputs = J.Inputs.read(spark, os.path.join(data_root, scale))
+    got = {(r.file, r.line_no): r.run
+           for r in J.runs_until_exhausted(inputs, D.Params(max=budget, front_only=front_only)).collect()}
+    want, run, taken, blocked, pending = {}, 1, 0, set(), set()
+    for f, n, m, u, t, *_ in world.manifest():
+        if world.vet(m, u, front_only=front_only)[1] != "accepted" or m in blocked:
+            continue
+        want[(f, n)] = run
+        if not front_only or 1 in world.type_ids(t)[0]:
+            pending.add(m)
+        taken += 1
+        if taken == budget:
+            run, taken, blocked, pending = run + 1, 0, blocked | pending, set()
+    assert got == want

@@ -43,17 +43,19 @@ def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
         "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def manifest_lines(rows: DataFrame, extra: Column | None = None) -> DataFrame:
+def manifest_lines(rows: DataFrame, extra: Column | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Manifest text for ordered candidate rows: mbid, url, two empty fields, rel.
 
     ``extra`` (already text) becomes a sixth field. Nulls are written as empty
-    fields, never quoted, escaped or trimmed.
+    fields, never quoted, escaped or trimmed. ``keep`` names columns carried
+    along (such as the selection).
     """
     fields = [F.col("mbid"), F.col("url"), F.lit(""), F.lit(""), F.col("rel").cast("string")]
     if extra is not None:
         fields.append(extra)
     line = F.array_join(F.array(*[F.coalesce(c, F.lit("")) for c in fields]), "\t")
-    return rows.select(F.col("position").cast("long").alias("line_no"), line.alias("line"))
+    return rows.select(*keep, F.col("position").cast("long").alias("line_no"), line.alias("line"))
 
 
 def iso_utc(ts: Column) -> Column:
@@ -71,6 +73,16 @@ def write_manifest(lines: DataFrame, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
+def write_manifests_by_selection(lines: DataFrame, path: str) -> None:
+    """One ordered manifest file per selection, under ``path/selection=<name>``.
+
+    ``lines`` has selection, line_no and line. Each selection's manifest is a
+    single ordered file, so its lines are written by one task.
+    """
+    (lines.repartition("selection").sortWithinPartitions("selection", "line_no")
+     .select("selection", "line").write.mode("overwrite").partitionBy("selection").text(path))
+
+
 def _null_if_unset(c: Column) -> Column:
     """'' and '0' mean unset, as in the manifest format."""
     return F.when(~c.isin("", "0"), c)

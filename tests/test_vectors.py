@@ -313,3 +313,13 @@ def test_note_templates(spark):
                    "remote x from http://u.example/2 () {notaslot}"]
     with pytest.raises(M.TemplateError, match="password"):
         M.render_template("{$password}")
+
+
+def test_manifests_by_selection_round_trip(spark, scratch):
+    rows = spark.createDataFrame(
+        [("b", 2, "m2", "u2", None), ("a", 1, "m1", "u1", 5), ("b", 1, "m3", "u3", None),
+         ("a", 2, "m4", "u4", 6)], "selection string, position int, mbid string, url string, rel long")
+    M.write_manifests_by_selection(M.manifest_lines(rows, keep=("selection",)), f"{scratch}/by")
+    for sel, want in (("a", ["m1\tu1\t\t\t5", "m4\tu4\t\t\t6"]), ("b", ["m3\tu3\t\t\t", "m2\tu2\t\t\t"])):
+        back = M.read_tsv_lines(spark, f"{scratch}/by/selection={sel}").orderBy("line_no").collect()
+        assert [r.line for r in back] == want

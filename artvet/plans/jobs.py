@@ -236,8 +236,12 @@ def run_manifest_job(inputs: Inputs, out_base: str, run_id: int, params: D.Param
     return decided.select(*MANIFEST_DECISION_COLUMNS)
 
 
-def earlier_submissions(spark: SparkSession, out_base: str, job: str, run_id: int) -> DataFrame | None:
-    """Submissions of this job's runs other than ``run_id``, or None when there are none."""
+def earlier_submissions(spark: SparkSession, out_base: str, job: str,
+                        before_run: int | None = None) -> DataFrame | None:
+    """Submissions written by this job's runs with an id below ``before_run`` (all when None).
+
+    Returns None when no run has written anything yet.
+    """
     path = f"{out_base.rstrip('/')}/submissions"
     try:
         subs = spark.read.parquet(path)
@@ -245,7 +249,21 @@ def earlier_submissions(spark: SparkSession, out_base: str, job: str, run_id: in
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return subs.where((F.col("job") == job) & (F.col("run_id") != run_id))
+    subs = subs.where(F.col("job") == job)
+    return subs if before_run is None else subs.where(F.col("run_id") < before_run)
+
+
+def run_incremental(inputs: Inputs, out_base: str, run_id: int, params: D.Params = D.Params(),
+                    note: str = "", remove_note: str = "", job: str = "job_manifest") -> DataFrame:
+    """Runs the manifest job after earlier runs and writes this run's outputs.
+
+    Earlier runs' submissions (lower run ids) count as existing art. A retry
+    or restart of the same run id reads the same earlier runs and overwrites
+    only its own partitions, so it never duplicates.
+    """
+    earlier = earlier_submissions(inputs.lines.sparkSession, out_base, job, run_id)
+    decided = run_manifest_job(inputs, out_base, run_id, params, note, remove_note, job, earlier)
+    return decided.select(F.lit(run_id).cast("long").alias("run_id"), *MANIFEST_DECISION_COLUMNS)
 
 
 def incremental_run(inputs: Inputs, params: D.Params, run_id: int,
@@ -293,7 +311,7 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
     settled: DataFrame | None = None
     last_run = 0
     if subs_path:
-        prior = earlier_submissions(spark, out_base, job, -1)
+        prior = earlier_submissions(spark, out_base, job)
         if prior is not None and not prior.isEmpty():
             settled = prior.select("file", "line_no", F.col("run_id").cast("int").alias("run"))
             last_run = settled.agg(F.max("run")).first()[0]

@@ -90,8 +90,15 @@ def test_incremental_run_treats_earlier_submissions_as_art(spark, small, scratch
     inputs = J.Inputs.read(spark, small)
     out = f"{scratch}/out"
     first = J.run_manifest_job(inputs, out, run_id=1, params=D.Params(max=3))
-    earlier = J.earlier_submissions(spark, out, "job_manifest", run_id=2)
+    earlier = J.earlier_submissions(spark, out, "job_manifest", 2)
     second = J.incremental_run(inputs, D.Params(max=3), 2, earlier)
+    cols = ["run_id", *J.MANIFEST_DECISION_COLUMNS]
+    written = J.run_incremental(inputs, out, 2, D.Params(max=3))
+    assert rows(written, cols) == rows(second, cols)
+    again = J.run_incremental(inputs, out, 2, D.Params(max=3))
+    assert rows(again, cols) == rows(second, cols)
+    subs = spark.read.parquet(f"{out}/submissions").where("run_id = 2")
+    assert subs.count() == second.where("reason = 'accepted'").count()
     accepted_1 = {r.mbid for r in first.where("reason = 'accepted'").collect()}
     assert accepted_1
     again = second.where(F.col("mbid").isin(*accepted_1))

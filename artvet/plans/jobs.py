@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from artvet.operators.manifest import art_type_ids, manifest_read
@@ -22,6 +22,10 @@ from artvet.operators.ordering import ordered_positions
 from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
+# Runs settled per pass of runs_until_exhausted, and the largest head it ranks in one partition.
+HEAD_RUNS = 64
+HEAD_ROWS_LIMIT = 100_000
+
 DECISION_COLUMNS = ["job", "position", "mbid", "url", "image_url", "reason", "x_dim", "y_dim"]
 MANIFEST_DECISION_COLUMNS = ["file", "line_no", "mbid", "url", "image_url", "reason", "x_dim",
                              "y_dim"]
@@ -282,12 +286,14 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
     ``max`` eligible lines not taken before whose release no earlier run gave
     art (for front-only jobs, only front submissions give art).
 
-    Runs are settled in bulk: the remaining eligible lines are ranked, each
-    gets the provisional run ``(rank - 1) div max``, and the first line whose
+    Runs are settled in bulk: the head of the remaining eligible lines (the
+    lines that can fall in the next ``HEAD_RUNS`` runs) is ranked, each gets
+    the provisional run ``(rank - 1) div max``, and the first line whose
     release was already served by an earlier provisional run marks the first
     run that blocking can change. Every run before it is exact and is settled
-    in one pass; blocked lines and settled lines leave the pool and the rest
-    is ranked again. Passes grow with blocking events, not with runs. With
+    in one pass; settled lines, and lines of releases they served, leave the
+    pool and the next head is ranked. A pass settles at least one run and up
+    to ``HEAD_RUNS`` when no blocking intervenes. With
     ``out_base``, each settled run's submissions are written under its own run
     id and a restart resumes after the last written run.
     """
@@ -309,7 +315,7 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
                 .checkpoint(eager=True))
     subs_path = f"{out_base.rstrip('/')}/submissions" if out_base else None
     settled: DataFrame | None = None
-    last_run = 0
+    last_run = passes = 0
     if subs_path:
         prior = earlier_submissions(spark, out_base, job)
         if prior is not None and not prior.isEmpty():
@@ -322,27 +328,40 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
                      .where("_gives_art").select("mbid").distinct())
             pool = (eligible.join(settled.select("file", "line_no"), ["file", "line_no"], "left_anti")
                     .join(given, "mbid", "left_anti"))
-        ranked = ordered_positions(pool, [F.col("file"), F.col("line_no")], position="_rank")
+        head_rows = params.max * HEAD_RUNS
+        if head_rows <= HEAD_ROWS_LIMIT:
+            # Only the first HEAD_RUNS runs can be settled in this pass, so only
+            # the head of the pool is ranked: a top-k of at most head_rows lines,
+            # numbered in one small partition.
+            head = pool.orderBy("file", "line_no").limit(head_rows)
+            ranked = head.withColumn("_rank", F.row_number().over(
+                Window.orderBy("file", "line_no")))
+        else:
+            ranked = ordered_positions(pool, [F.col("file"), F.col("line_no")], position="_rank")
         ranked = ranked.withColumn("_w", F.floor((F.col("_rank") - 1) / params.max).cast("long"))
-        first = (ranked.where("_gives_art").groupBy("mbid").agg(F.min("_w").alias("_first_w")))
-        marked = ranked.join(first, "mbid", "left").withColumn(
-            "_blocked", F.coalesce(F.col("_w") > F.col("_first_w"), F.lit(False)))
-        marked = marked.checkpoint(eager=True)
+        first = ranked.where("_gives_art").groupBy("mbid").agg(F.min("_w").alias("_first_w"))
+        marked = (ranked.join(first, "mbid", "left")
+                  .withColumn("_blocked", F.coalesce(F.col("_w") > F.col("_first_w"), F.lit(False)))
+                  .checkpoint(eager=True))
         stats = marked.agg(F.min(F.when(F.col("_blocked"), F.col("_w"))).alias("cut"),
                            F.max("_w").alias("top")).first()
         if stats.top is None:
             break
-        # A blocked line always sits after its release's first run, so cut >= 1.
+        # A blocked line always sits after its release's first run, so cut >= 1;
+        # every run before it is exact, as are all ranked runs when none is blocked.
         limit = stats.cut if stats.cut is not None else stats.top + 1
         done = (marked.where(F.col("_w") < limit)
-                .select("file", "line_no", (F.col("_w") + 1 + last_run).cast("int").alias("run"))
-                .checkpoint(eager=True))
+                .select("file", "line_no", (F.col("_w") + 1 + last_run).cast("int").alias("run")))
         if subs_path:
             for run in range(last_run + 1, last_run + limit + 1):
                 O.write_partitioned(done.where(F.col("run") == run).join(eligible, ["file", "line_no"])
                                     .select("file", "line_no", "mbid", "image_url", "type_ids"),
                                     subs_path, job, run)
-        settled = done if settled is None else settled.unionByName(done).checkpoint(eager=True)
+        passes += 1
+        settled = done if settled is None else settled.unionByName(done)
+        if passes % 8 == 0:
+            # Each pass adds a filter over a materialised head; cut the union's lineage now and then.
+            settled = settled.checkpoint(eager=True)
         last_run += limit
     if settled is None:
         return eligible.where(F.lit(False)).select("file", "line_no", F.lit(0).alias("run"),

@@ -133,10 +133,18 @@ def releases_missing_art(cat: Catalog) -> DataFrame:
 
 
 def duplicate_edges(cat: Catalog) -> DataFrame:
-    """Repeated links: one release, one URL, one link type, more than one row."""
+    """Repeated links: one release, one URL, one link type, more than one row.
+
+    Group sizes are counted first (a partial aggregation); only the link rows
+    of repeated groups, a small set that adaptive execution can broadcast
+    once measured, are gathered into sorted id lists.
+    """
     links = cat.link.select(F.col("id").alias("_lid"), F.col("link_type").alias("link_type_id"))
-    return (cat.l_release_url.join(links, F.col("link") == F.col("_lid"))
-            .groupBy(F.col("entity0").alias("release_id"), F.col("entity1").alias("url_id"),
-                     "link_type_id")
-            .agg(F.count(F.lit(1)).alias("links"), F.array_sort(F.collect_list("id")).alias("link_ids"))
-            .where("links > 1"))
+    keyed = (cat.l_release_url.join(links, F.col("link") == F.col("_lid"))
+             .select(F.col("entity0").alias("release_id"), F.col("entity1").alias("url_id"),
+                     "link_type_id", "id"))
+    keys = ["release_id", "url_id", "link_type_id"]
+    repeated = (keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("links")).where("links > 1"))
+    return (keyed.join(repeated.select(*keys), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("links"), F.array_sort(F.collect_list("id")).alias("link_ids")))

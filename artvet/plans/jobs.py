@@ -34,7 +34,7 @@ MANIFEST_KEYS = ["file", "line_no"]
 _COVER_NOTE = ("Cover image taken from the release's only cover art link ({$url}); "
                "no other release links that URL.")
 _SIZED_NOTE = _COVER_NOTE + " Image is {$x_dim}x{$y_dim}."
-_REMOVE_NOTE = ("The image from {$url} is now in the cover art archive; this link was the "
+_REMOVE_NOTE = ("The image from {$url} was added to the release's artwork; this link was the "
                 "release's only cover art link.")
 _STORE_NOTE = ("Cover image fetched through the release's only store or download link; "
                "the release is digital and the link is not shared. Image is {$x_dim}x{$y_dim}.")

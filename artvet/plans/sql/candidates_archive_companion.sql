@@ -11,7 +11,7 @@ WITH kinds AS (
   SELECT entity1 FROM cover GROUP BY entity1 HAVING count(*) > 1
 ), picked AS (
   SELECT r.gid AS mbid, u.url AS url, u.url AS source_url, e.id AS link_id,
-         e.id AS rel, e.last_updated
+         e.id AS rel, timezone('UTC', e.last_updated) AS last_updated
   FROM l_release_url e
   JOIN url u ON u.id = e.entity1
   JOIN releases r ON r.id = e.entity0

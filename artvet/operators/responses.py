@@ -121,19 +121,30 @@ def parse_listing(text: Column) -> Column:
 
 
 def listing_counts(text: Column) -> Column:
-    """struct(valid, music, images, archives, other) of one listing document."""
+    """struct(valid, music, images, archives, other) of one listing document.
+
+    Each file is classified once (null when skipped) and the classes are
+    counted in a single pass.
+    """
     doc = parse_listing(text)
     valid = text.isNotNull() & doc.isNotNull() & doc["_corrupt_record"].isNull()
     files = F.coalesce(doc["file"], F.array())
-    classes = F.transform(F.filter(files, lambda f: listing_kept(*file_fields(f))),
-                          lambda f: listing_class(file_fields(f)[0]))
-
-    def n(kind):
-        return F.when(valid, F.size(F.filter(classes, lambda c: c == kind))).otherwise(0).cast("long")
-
-    return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"), n("music").alias("music"),
-                    n("image").alias("images"), n("archive").alias("archives"),
-                    n("other").alias("other"))
+    classes = F.transform(files, lambda f: F.when(listing_kept(*file_fields(f)),
+                                                  listing_class(file_fields(f)[0])))
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("music"), zero.alias("images"), zero.alias("archives"),
+                     zero.alias("other"))
+
+    def add(acc, c):
+        def bump(field, kind):
+            return (acc[field] + F.when(c == kind, 1).otherwise(0)).cast("long").alias(field)
+        return F.struct(bump("music", "music"), bump("images", "image"),
+                        bump("archives", "archive"), bump("other", "other"))
+
+    counts = F.aggregate(classes, start, add)
+    return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"),
+                    *[F.when(valid, counts[c]).otherwise(zero).alias(c)
+                      for c in ("music", "images", "archives", "other")])
 
 
 # --- per-fetch facts --------------------------------------------------------

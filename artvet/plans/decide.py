@@ -190,7 +190,8 @@ def apply_grouped_budget(vetted: DataFrame, group: str, order: Sequence[str],
     For budgets up to ``GROUP_TOPK_LIMIT`` each group's cutoff is a top-k:
     ``row_number() <= max`` is planned as a group limit applied before the
     shuffle, so at most ``max`` keys per group and task move, and the cutoffs
-    (one row per group) are broadcast back. Larger budgets use one
+    (one row per group; groups are jobs, a parameter-sized set) are broadcast
+    back. Larger budgets use one
     distributed running count for all groups. ``vetted`` should be
     materialised, since it is read twice.
     """

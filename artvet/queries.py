@@ -23,6 +23,7 @@ from artvet.operators import resolve as RV
 from artvet.operators.ordering import ordered_positions
 from artvet.operators.responses import latest_facts, latest_responses as _latest_responses
 from artvet.plans import checks as CK
+from artvet.plans import fetch as FQ
 from artvet.plans import decide as D
 from artvet.plans import jobs as J
 from artvet.plans import outbox as O
@@ -330,6 +331,12 @@ def runs_until_exhausted(spark, base):
     return J.runs_until_exhausted(_inputs(spark, base), D.Params())
 
 
+def fetch_queue(spark, base):
+    """URLs the manifest and the catalogue selections need whose latest fetch is missing or failed."""
+    inputs = _inputs(spark, base)
+    return FQ.fetch_queue(inputs.lines, inputs.catalog, inputs.vetting_facts(False))
+
+
 def all_jobs_run(spark, base):
     return J.all_jobs(_inputs(spark, base))
 

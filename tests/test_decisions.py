@@ -143,3 +143,31 @@ def test_runs_until_exhausted_matches_sequential_runs(spark, data_root, worlds,
         if taken == budget:
             run, taken, blocked, pending = run + 1, 0, blocked | pending, set()
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fetch_queue_matches_model(spark, data_root, worlds, scale):
+    world = worlds[scale]
+    base = os.path.join(data_root, scale)
+    got = {(r.url, r.kind): (r.reason, r.last_status, r.sources)
+           for r in Q.fetch_queue(spark, base).collect()}
+    cands = set()
+    for name in ("cdbaby", "liveweb", "liveweb_proxied", "web_archive", "archive_companion",
+                 "archive_no_music", "jamendo", "beatport", "itunes", "amazon"):
+        cands |= {row[1] for row in duck(base).execute(oracle_queries()[f"candidates_{name}"]).fetchall()}
+    sources = {u for _f, _n, _m, u, *_ in world.manifest() if u is not None} | cands
+    need = {}
+    for url in sources:
+        _, lookup, image, status = world.resolve(url)
+        if lookup is not None:
+            need[(lookup, "document")] = need.get((lookup, "document"), 0) + 1
+        if status == "ok":
+            need[(image, "image")] = need.get((image, "image"), 0) + 1
+    want = {}
+    for (url, kind), n in need.items():
+        latest = world.latest.get(url)
+        if latest is None:
+            want[(url, kind)] = ("never_fetched", None, n)
+        elif latest[0] != 200:
+            want[(url, kind)] = ("failed", latest[0], n)
+    assert got == want

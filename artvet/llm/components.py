@@ -1,0 +1,33 @@
+"""Connected components of a link table, by alternating large and small stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from artvet.llm.staging import staged
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for each node that ``links`` (columns a, b) joins to another.
+
+    ``component`` is the smallest node reachable. Each round points nodes at
+    the smallest neighbour of their neighbours, so the number of rounds grows
+    with the logarithm of the longest path. No group is gathered in one task:
+    minima are partially aggregated and hot nodes are split by the joins.
+    """
+    edges = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(lowest.select("a", F.col("low").alias("b"))).distinct())
+        edges = staged(small, "links")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -38,8 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staging tables.
 
     Taken from the session (``spark.checkpoint.dir`` or an explicitly set
-    checkpoint folder). The engine never picks a machine-local folder on its
-    own: a cluster must name a shared one.
+    checkpoint folder). Only a session whose driver runs every task itself gets
+    a temporary folder when none is set: a cluster must name a shared one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,5 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="artvet-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a shared folder for checkpoints")

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from artvet.llm import byte_bpe, decontaminate, near_duplicates, quality, secret_scan
+from artvet.llm.id_filter import without_ids
 from artvet.llm.queries import VOCABULARY
 from artvet.llm.staging import staged
 
@@ -24,8 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest id."""
-    groups = staged(near_duplicates.near_duplicates(docs), "groups")
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"))
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def listing_gates(rows: DataFrame, facts: DataFrame, url_col: str = "url") -> Da
     """
     prof = listing_profile(facts).withColumnRenamed("item", "_gitem")
     with_item = rows.withColumn("item", item_of(url_col))
-    joined = with_item.join(prof, F.col("item") == F.col("_gitem"), "left")
+    joined = with_item.join(prof, U.spread_null_key(F.col("item"), F.col(url_col)) == F.col("_gitem"), "left")
     ok = F.coalesce(F.col("valid"), F.lit(False)) & (F.col("other") == 0)
     single = ok & (F.col("images") == 1)
     no_music = ok & (F.col("images") >= 1) & (F.col("music") == 0) & (F.col("archives") == 0)

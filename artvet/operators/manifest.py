@@ -60,16 +60,16 @@ def manifest_lines(rows: DataFrame, extra: Column | None = None,
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a UTC timestamp (microseconds kept)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def write_manifest(lines: DataFrame, path: str) -> None:
     """One text file of manifest lines in line order.
 
-    The lines are range-sorted by line number across tasks; the final file is
-    written by one task because a manifest is a single ordered file.
+    One task sorts and writes the lines, because a manifest is a single ordered
+    file.
     """
-    (lines.orderBy("line_no").select("line").coalesce(1)
+    (lines.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("overwrite").text(path))
 
 
@@ -122,7 +122,7 @@ def normalized_rel(c: str = "rel") -> Column:
 
 # --- edit-note templates ------------------------------------------------------
 
-SLOT = re.compile(r"\{\$([A-Za-z_][A-Za-z0-9_]*)\}")
+SLOT = re.compile(r"\{\$([^}]*)\}")
 
 
 class TemplateError(ValueError):

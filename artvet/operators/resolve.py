@@ -87,6 +87,13 @@ def resolve_provider(urls: DataFrame, facts: DataFrame, provider: str) -> DataFr
     return resolve_distinct(mine, facts).select("url", "lookup_url", "image_url", "status")
 
 
+def resolve_jamendo(urls: DataFrame) -> DataFrame:
+    """The cover URL of each distinct album page, built from its number; nothing is looked up."""
+    provider, lookup, image = route("url")
+    return (urls.where(provider == "jamendo").select("url").distinct()
+            .select("url", lookup.alias("lookup_url"), image.alias("image_url"), F.lit("ok").alias("status")))
+
+
 def resolve_urls(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Adds provider, lookup_url, image_url and status to every row by its ``url``."""
     resolved = resolve_distinct(rows.where(F.col("url").isNotNull()), facts).withColumnRenamed(

@@ -16,13 +16,12 @@ from artvet.functions import patterns as P
 from artvet.functions import urls as U
 from artvet.functions.jpeg import with_image_profile
 
-BEATPORT_SCHEMA = ("results struct<release:struct<images:map<string,"
-                   "struct<width:string,url:string>>>>, _corrupt_record string")
-ITUNES_SCHEMA = ("resultCount string, results array<struct<artworkUrl100:string>>, "
-                 "_corrupt_record string")
+BEATPORT_SCHEMA = "results: struct<release:struct<images:map<string,struct<width:string,url:string>>>>"
+ITUNES_SCHEMA = "resultCount: string, results: array<struct<artworkUrl100:string>>"
 LISTING_SCHEMA = ("file array<struct<_name:string,_source:string,_format:string,"
                   "name:string,source:string,format:string>>, _corrupt_record string")
-CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+           "ignoreSurroundingSpaces": "false"}
 
 
 def document_text(content: Column) -> Column:
@@ -55,11 +54,21 @@ def _leading_number(text: Column) -> Column:
     return F.coalesce(F.when(digits != "", digits).cast("decimal(38,0)"), F.lit(0))
 
 
+def parse_json_document(text: Column, schema: str) -> Column:
+    """The text as one JSON document; null if it is anything else or has text around it.
+
+    Read as the only item of a list, a document with text after it is malformed.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, items[0])
+
+
 def beatport_widest(text: Column) -> Column:
     """struct(parsed, width, url) of the widest rendition in a store release document."""
-    doc = F.from_json(text, BEATPORT_SCHEMA, CORRUPT)
+    doc = parse_json_document(text, BEATPORT_SCHEMA)
     images = doc["results"]["release"]["images"]
-    parsed = text.isNotNull() & doc["_corrupt_record"].isNull() & images.isNotNull()
+    parsed = doc.isNotNull() & images.isNotNull()
     ranked = F.transform(F.map_values(images),
                          lambda v: F.struct(_leading_number(v["width"]).alias("width"),
                                             v["url"].alias("url")))
@@ -71,9 +80,9 @@ def beatport_widest(text: Column) -> Column:
 
 def itunes_artwork(text: Column) -> Column:
     """struct(ok, art): ok when resultCount is above 0; art is the upsized first artwork URL."""
-    doc = F.from_json(text, ITUNES_SCHEMA, CORRUPT)
+    doc = parse_json_document(text, ITUNES_SCHEMA)
     count = doc["resultCount"].try_cast("double")
-    ok = text.isNotNull() & doc["_corrupt_record"].isNull() & (count > 0)
+    ok = doc.isNotNull() & (count > 0)
     art = F.get(doc["results"], 0)["artworkUrl100"]
     large = U.rewrite(art, P.ITUNES_LARGE)
     art = F.when(large.contains("/Features/"), U.rewrite(large, P.ITUNES_FEATURES_FULL)
@@ -117,7 +126,11 @@ def listing_class(name: Column) -> Column:
 
 
 def parse_listing(text: Column) -> Column:
-    return F.from_xml(text, LISTING_SCHEMA, CORRUPT)
+    """The listing document; null if something other than comments or instructions follows its root."""
+    parts = F.split(text, r"</files\s*>")
+    ended = F.size(parts) <= 2
+    clean = F.coalesce(F.get(parts, 1), F.lit("")).rlike(r"^(?:\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*$")
+    return F.when(ended & clean, F.from_xml(text, LISTING_SCHEMA, CORRUPT))
 
 
 def listing_counts(text: Column) -> Column:

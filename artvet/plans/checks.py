@@ -34,8 +34,8 @@ def _stack(df: DataFrame, table: str, checks: list[str]) -> DataFrame:
 def catalog_validate(cat: Catalog) -> DataFrame:
     """Every key and reference check of the nine catalogue tables, zero counts included.
 
-    Per table, one aggregation counts repeated and null keys; per referencing
-    table, one plan of left joins counts every dangling reference at once.
+    Per table, one aggregation counts repeated and null keys; per reference,
+    an anti join finds the keys that the referenced table lacks.
     """
     parts = []
     for name in CATALOG_TABLES:
@@ -48,19 +48,11 @@ def catalog_validate(cat: Catalog) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
             .cast("long").alias("null_key"))
         parts.append(_stack(checks, name, ["repeated_key", "null_key"]))
-    by_table: dict[str, list[tuple[str, str, str]]] = {}
     for table, check, col, ref in REFERENCE_CHECKS:
-        by_table.setdefault(table, []).append((check, col, ref))
-    for table, checks in by_table.items():
-        df = getattr(cat, table)
-        flags = []
-        for i, (check, col, ref) in enumerate(checks):
-            ids = getattr(cat, ref).select(F.col("id").alias(f"_ref{i}"),
-                                           F.lit(True).alias(f"_hit{i}")).dropDuplicates([f"_ref{i}"])
-            df = df.join(ids, F.col(col) == F.col(f"_ref{i}"), "left")
-            flags.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
-                         .cast("long").alias(check))
-        parts.append(_stack(df.agg(*flags), table, [c for c, _, _ in checks]))
+        # Counted per key first, so a key that many rows name is one row of the join.
+        keys = getattr(cat, table).where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        missing = keys.join(getattr(cat, ref).select(F.col("id").alias("_key")), "_key", "left_anti")
+        parts.append(_stack(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(check)), table, [check]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from artvet.functions import patterns as P
@@ -33,7 +33,6 @@ REASONS = ("over_budget", "has_art", "listing_rejected", "unresolved", "placehol
            "placeholder_hash", "accepted")
 # Reasons decided after the image was fetched; only these report its dimensions.
 IMAGE_REASONS = ("not_jpeg", "too_small", "no_dimensions", "placeholder_hash", "accepted")
-TOPK_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -164,57 +163,37 @@ def apply_budget(vetted: DataFrame, order: Sequence[str], max_accepted: int) ->
     """
     if max_accepted <= 0:
         out = vetted.withColumn("reason", F.lit("over_budget"))
-    elif max_accepted <= TOPK_LIMIT:
-        accepted = vetted.where(F.col("pre_reason") == "accepted").select(_key(order).alias("_k"))
-        top = accepted.orderBy("_k").limit(max_accepted)
-        cutoff = top.agg(F.when(F.count(F.lit(1)) >= max_accepted, F.max("_k")).alias("_cut"))
+    else:
+        accepted = vetted.where(F.col("pre_reason") == "accepted").select(*order)
+        numbered = ordered_positions(accepted, [F.col(c) for c in order], position="_n")
+        cutoff = numbered.where(F.col("_n") == max_accepted).agg(F.max(_key(order)).alias("_cut"))
         over = F.coalesce(_key(order) > cutoff.scalar(), F.lit(False))
         out = vetted.withColumn("reason", F.when(over, "over_budget").otherwise(F.col("pre_reason")))
-    else:
-        counted = ordered_positions(vetted, [F.col(c) for c in order], position="_pos",
-                                    flag=F.col("pre_reason") == "accepted", before="_before")
-        out = counted.withColumn("reason", F.when(F.col("_before") >= max_accepted, "over_budget")
-                                 .otherwise(F.col("pre_reason"))).drop("_pos", "_before")
     image_reason = F.col("reason").isin(*IMAGE_REASONS)
     return (out.withColumn("x_dim", F.when(image_reason, F.col("width")).cast("int"))
             .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))
 
 
-GROUP_TOPK_LIMIT = 1000
-
-
 def apply_grouped_budget(vetted: DataFrame, group: str, order: Sequence[str],
                          max_accepted: int) -> DataFrame:
     """Per ``group`` value, over_budget for every row after its max-th accepted one.
 
-    For budgets up to ``GROUP_TOPK_LIMIT`` each group's cutoff is a top-k:
-    ``row_number() <= max`` is planned as a group limit applied before the
-    shuffle, so at most ``max`` keys per group and task move, and the cutoffs
-    (one row per group; groups are jobs, a parameter-sized set) are broadcast
-    back. Larger budgets use one
-    distributed running count for all groups. ``vetted`` should be
-    materialised, since it is read twice.
+    The accepted keys are numbered within their group by a distributed sort; the
+    max-th key of each group is its cutoff. The cutoffs (one row per group;
+    groups are jobs, a parameter-sized set) are broadcast back. ``vetted``
+    should be materialised, since it is read twice.
     """
     key = _key(order)
     if max_accepted <= 0:
         out = vetted.withColumn("reason", F.lit("over_budget"))
-    elif max_accepted <= GROUP_TOPK_LIMIT:
-        ranked = (vetted.where(F.col("pre_reason") == "accepted").select(group, *order)
-                  .withColumn("_rn", F.row_number().over(
-                      Window.partitionBy(group).orderBy(*[F.col(c) for c in order])))
-                  .where(F.col("_rn") <= max_accepted))
-        cuts = (ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.max(key).alias("_cut"))
-                .where(F.col("_n") >= max_accepted).select(group, "_cut"))
+    else:
+        accepted = vetted.where(F.col("pre_reason") == "accepted").select(group, *order)
+        numbered = ordered_positions(accepted, [F.col(c) for c in order], group=[group], position="_n")
+        cuts = numbered.where(F.col("_n") == max_accepted).select(group, key.alias("_cut"))
         joined = vetted.join(F.broadcast(cuts), group, "left")
         over = F.coalesce(key > F.col("_cut"), F.lit(False))
         out = joined.withColumn("reason", F.when(over, "over_budget")
                                 .otherwise(F.col("pre_reason"))).drop("_cut")
-    else:
-        counted = ordered_positions(vetted, [F.col(c) for c in order], group=[group],
-                                    position="_pos", flag=F.col("pre_reason") == "accepted",
-                                    before="_before")
-        out = counted.withColumn("reason", F.when(F.col("_before") >= max_accepted, "over_budget")
-                                 .otherwise(F.col("pre_reason"))).drop("_pos", "_before")
     image_reason = F.col("reason").isin(*IMAGE_REASONS)
     return (out.withColumn("x_dim", F.when(image_reason, F.col("width")).cast("int"))
             .withColumn("y_dim", F.when(image_reason, F.col("height")).cast("int")))
@@ -241,13 +220,9 @@ def success_budget(vetted: DataFrame, order: Sequence[str], max_accepted: int) -
 
 
 def first_n_accepted(vetted: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The accepted rows with the n lowest keys, ranked from 1 (a top-k, never a full sort)."""
+    """The accepted rows with the n lowest keys, ranked from 1."""
     if n <= 0:
         return vetted.where(F.lit(False)).withColumn("rank", F.lit(0))
     accepted = vetted.where(F.col("pre_reason") == "accepted")
-    if n <= TOPK_LIMIT:
-        top = accepted.orderBy(*order).limit(n)
-        # At most n rows, already bounded by the top-k.
-        return ordered_positions(top, [F.col(c) for c in order], position="rank")
     ranked = ordered_positions(accepted, [F.col(c) for c in order], position="rank")
     return ranked.where(F.col("rank") <= n)

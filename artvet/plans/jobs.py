@@ -248,12 +248,12 @@ def earlier_submissions(spark: SparkSession, out_base: str, job: str,
     """
     path = f"{out_base.rstrip('/')}/submissions"
     try:
-        subs = spark.read.parquet(path)
+        # Only this job's folder: other jobs' submissions may have other columns.
+        subs = spark.read.option("basePath", path).parquet(f"{path}/job={job}")
     except Exception as exc:  # no earlier run has written anything yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    subs = subs.where(F.col("job") == job)
     return subs if before_run is None else subs.where(F.col("run_id") < before_run)
 
 

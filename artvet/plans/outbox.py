@@ -2,9 +2,9 @@
 
 The engine never edits anything remotely. Each accepted row becomes an
 add-artwork record (never an automatic edit), and each of those naming a
-link becomes a remove-link record. Outputs are partitioned by job and run id
-and written with dynamic partition overwrite, so a retried run replaces only
-its own partitions.
+link becomes a remove-link record. Each run writes a folder of its own under its
+job's, so a retried run replaces all it wrote before and nothing else, also when
+it now has no rows.
 """
 
 from __future__ import annotations
@@ -45,17 +45,7 @@ def link_removals(subs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, job: str, run_id: int) -> None:
     """Writes ``df`` under ``path/job=<job>/run_id=<run_id>``, replacing only that partition."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("job", F.lit(job)).withColumn("run_id", F.lit(run_id).cast("long"))
-         .write.mode("overwrite").partitionBy("job", "run_id").parquet(path))
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").parquet(f"{path}/job={job}/run_id={run_id}")
 
 
 def write_run(out_base: str, job: str, run_id: int, decisions: DataFrame, subs: DataFrame,

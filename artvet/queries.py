@@ -238,7 +238,13 @@ def _resolver(provider):
 
 
 resolve_magnatune = _resolver("magnatune")
-resolve_jamendo = _resolver("jamendo")
+
+
+def resolve_jamendo(spark, base):
+    """The cover URLs of the manifest's free-download album pages."""
+    return RV.resolve_jamendo(_manifest(spark, base))
+
+
 resolve_beatport = _resolver("beatport")
 resolve_itunes = _resolver("itunes")
 resolve_amazon = _resolver("amazon")

@@ -8,11 +8,10 @@ lengths, rather than searching for a frame marker, skips thumbnails embedded
 in EXIF segments. A start-of-scan marker, a malformed segment or the end of
 the bytes before any frame header means the size is unknown.
 
-The walk runs as ``aggregate`` over a short hop sequence, which covers real
-files (a handful of segments precede the frame header). Only a row still
-walking after those hops takes a second ``aggregate`` whose hop count is
-bounded by its remaining bytes, so the result is exact for every input while
-the common case stays cheap.
+The walk runs as nested ``aggregate`` calls: sixteen hops make a block, sixteen
+blocks a larger one, and so on, up to more hops than a binary value has bytes.
+A finished walk passes over each block in one step, so files with few segments
+and files with very many are read by the same rule.
 """
 
 from __future__ import annotations
@@ -22,7 +21,9 @@ from pyspark.sql import functions as F
 
 from artvet.functions import patterns as P
 
-FAST_HOPS = 8
+BLOCK = 16
+LEVELS = 8
+"""16 hops nested 8 deep are 2^32 hops; a binary value has fewer than 2^31 bytes."""
 
 
 def _byte_at(content: Column, pos: Column) -> Column:
@@ -68,6 +69,14 @@ def _step(content: Column, size: Column):
     return hop
 
 
+def _repeated(step):
+    """``step`` applied ``BLOCK`` times, or not at all once the walk is done."""
+    def block(acc, _i):
+        return F.when(acc["done"], acc).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(BLOCK)), acc, step))
+
+    return block
+
+
 def _init_state() -> Column:
     return F.struct(F.lit(3).alias("p"), F.lit(False).alias("done"),
                     F.lit(None).cast("int").alias("w"), F.lit(None).cast("int").alias("h"))
@@ -83,23 +92,18 @@ def image_format(content: Column) -> Column:
 
 def with_image_profile(df: DataFrame, content: str = "content") -> DataFrame:
     """Adds format, width, height, bytes and md5 of ``content`` (null counts as empty).
-
-    The walk is staged over projections so each hop sequence runs once per row.
     """
     body = F.coalesce(F.col(content), F.unhex(F.lit("")))
     size = F.length(F.col("_body"))
-    hop = _step(F.col("_body"), size)
-    staged = (df.withColumn("_body", body)
-              .withColumn("format", image_format(F.col("_body")))
-              .withColumn("_fast", F.when(F.col("format") == "jpeg", F.aggregate(
-                  F.sequence(F.lit(1), F.lit(FAST_HOPS)), _init_state(), hop))))
-    # Hops left are bounded by the bytes left: every hop advances at least one byte.
-    rest = F.greatest(size - F.col("_fast.p") + 1, F.lit(1))
-    walked = F.when(F.col("_fast.done"), F.col("_fast")).otherwise(
-        F.aggregate(F.sequence(F.lit(1), rest), F.col("_fast"), hop))
-    return (staged.withColumn("_dims", walked)
+    walk = _step(F.col("_body"), size)
+    for _ in range(LEVELS - 1):
+        walk = _repeated(walk)
+    dims = F.aggregate(F.sequence(F.lit(1), F.lit(BLOCK)), _init_state(), walk)
+    return (df.withColumn("_body", body)
+            .withColumn("format", image_format(F.col("_body")))
+            .withColumn("_dims", F.when(F.col("format") == "jpeg", dims))
             .withColumn("width", F.col("_dims.w"))
             .withColumn("height", F.col("_dims.h"))
             .withColumn("bytes", F.length(F.col("_body")).cast("long"))
             .withColumn("md5", F.md5(F.col("_body")))
-            .drop("_body", "_fast", "_dims"))
+            .drop("_body", "_dims"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from artvet.functions import patterns as P
@@ -36,6 +36,17 @@ def item_of(url_col: str = "url"):
     return U.archive_item(F.col(url_col))
 
 
+def gate_verdicts() -> tuple[Column, Column]:
+    """Whether an item holds exactly one image, and whether it holds images and no music.
+
+    Files of any other kind, or a listing that does not parse, fail both.
+    """
+    ok = F.coalesce(F.col("valid"), F.lit(False)) & (F.col("other") == 0)
+    single = ok & (F.col("images") == 1)
+    no_music = ok & (F.col("images") >= 1) & (F.col("music") == 0) & (F.col("archives") == 0)
+    return F.coalesce(single, F.lit(False)), F.coalesce(no_music, F.lit(False))
+
+
 def listing_gates(rows: DataFrame, facts: DataFrame, url_col: str = "url") -> DataFrame:
     """Adds item, single_image and no_music for each row's archive URL.
 
@@ -44,9 +55,6 @@ def listing_gates(rows: DataFrame, facts: DataFrame, url_col: str = "url") -> Da
     prof = listing_profile(facts).withColumnRenamed("item", "_gitem")
     with_item = rows.withColumn("item", item_of(url_col))
     joined = with_item.join(prof, U.spread_null_key(F.col("item"), F.col(url_col)) == F.col("_gitem"), "left")
-    ok = F.coalesce(F.col("valid"), F.lit(False)) & (F.col("other") == 0)
-    single = ok & (F.col("images") == 1)
-    no_music = ok & (F.col("images") >= 1) & (F.col("music") == 0) & (F.col("archives") == 0)
-    return (joined.withColumn("single_image", F.coalesce(single, F.lit(False)))
-            .withColumn("no_music", F.coalesce(no_music, F.lit(False)))
+    single, no_music = gate_verdicts()
+    return (joined.withColumn("single_image", single).withColumn("no_music", no_music)
             .drop("_gitem", "valid", "music", "images", "archives", "other"))

@@ -18,16 +18,17 @@ from artvet.functions import patterns as P
 FIELDS = ["mbid", "url", "types", "comment", "rel"]
 
 
-def manifest_read(lines: DataFrame) -> DataFrame:
+def manifest_read(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Splits raw (file, line_no, line) rows into the five fields.
 
     One trailing carriage return is dropped; blank lines are skipped; fields
-    are kept verbatim and missing trailing fields are null.
+    are kept verbatim and missing trailing fields are null. ``keep`` names
+    columns of ``lines`` carried along.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(F.col("_text"), "\t", -1)
     return (lines.withColumn("_text", text).where(F.col("_text") != "")
-            .select("file", "line_no", *[F.get(parts, i).alias(f) for i, f in enumerate(FIELDS)]))
+            .select("file", "line_no", *keep, *[F.get(parts, i).alias(f) for i, f in enumerate(FIELDS)]))
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:

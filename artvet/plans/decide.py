@@ -8,9 +8,7 @@ placeholder_hash, accepted.
 Vetting is a handful of left joins of the manifest against small, per-key
 tables (art per release, listing counts per item, resolution per URL, image
 facts per URL). The budget then marks every row after the max-th accepted
-one. For the usual small budgets the cutoff is a top-k scalar subquery
-(each task keeps only ``max`` keys); for very large budgets it is a
-distributed running count.
+one; that row is found by a distributed sort of the accepted rows' keys.
 """
 
 from __future__ import annotations

@@ -8,9 +8,11 @@ two outboxes; ``run_*`` functions write all three for one run id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from artvet.operators.manifest import art_type_ids, manifest_read
@@ -22,10 +24,6 @@ from artvet.operators.ordering import ordered_positions
 from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
-# Runs settled per pass of runs_until_exhausted, and the largest head it ranks in one partition.
-HEAD_RUNS = 64
-HEAD_ROWS_LIMIT = 100_000
-
 DECISION_COLUMNS = ["job", "position", "mbid", "url", "image_url", "reason", "x_dim", "y_dim"]
 MANIFEST_DECISION_COLUMNS = ["file", "line_no", "mbid", "url", "image_url", "reason", "x_dim",
                              "y_dim"]
@@ -143,13 +141,12 @@ def _job_table(spark: SparkSession, specs: list[JobSpec]) -> DataFrame:
                                        "_front_only boolean, _single_image boolean, _no_music boolean")
 
 
-def jobs_decided(inputs: Inputs, specs: list[JobSpec], max_accepted: int = D.P.DEFAULT_MAX,
-                 art: DataFrame | None = None) -> DataFrame:
-    """All decision columns of several catalogue jobs, vetted by one plan.
+def jobs_vetted(inputs: Inputs, specs: list[JobSpec], art: DataFrame | None = None) -> DataFrame:
+    """Every candidate of several catalogue jobs with its reason before any budget, in one plan.
 
     Every selection's manifest is built and numbered in one pass; each job's
     rows carry its gates as columns, so the art, listing, resolution and
-    image joins run once for all jobs; each job keeps its own budget.
+    image joins run once for all jobs. The rows are checkpointed.
     """
     spark = inputs.lines.sparkSession
     selections = tuple(dict.fromkeys(j.selection for j in specs))
@@ -161,8 +158,13 @@ def jobs_decided(inputs: Inputs, specs: list[JobSpec], max_accepted: int = D.P.D
             .withColumn("comment", F.lit(None).cast("string")))
     art = art if art is not None else D.releases_with_art(inputs.existing_art)
     gated = any(j.single_image or j.no_music for j in specs)
-    vetted = D.vet(rows, inputs.vetting_facts(gated), art, gated=gated).checkpoint(eager=True)
-    return D.apply_grouped_budget(vetted, "job", ["position"], max_accepted)
+    return D.vet(rows, inputs.vetting_facts(gated), art, gated=gated).checkpoint(eager=True)
+
+
+def jobs_decided(inputs: Inputs, specs: list[JobSpec], max_accepted: int = D.P.DEFAULT_MAX,
+                 art: DataFrame | None = None) -> DataFrame:
+    """All decision columns of several catalogue jobs; each keeps its own budget."""
+    return D.apply_grouped_budget(jobs_vetted(inputs, specs, art), "job", ["position"], max_accepted)
 
 
 def catalog_job_decided(inputs: Inputs, spec: JobSpec, max_accepted: int = D.P.DEFAULT_MAX,
@@ -221,13 +223,66 @@ def run_catalog_job(inputs: Inputs, spec: JobSpec | str, out_base: str, run_id:
     if validate:
         assert_catalog_valid(inputs.catalog)
     decided = catalog_job_decided(inputs, spec, max_accepted).checkpoint(eager=True)
+    write_job(out_base, spec, run_id, decided)
+    return decided.select(*DECISION_COLUMNS)
+
+
+def write_job(out_base: str, spec: JobSpec, run_id: int, decided: DataFrame) -> None:
+    """Writes one catalogue job's decisions, submissions and link removals for ``run_id``."""
     subs = O.submissions(decided, ["position"], spec.note, spec.remove_note)
-    removals = O.link_removals(subs, ["position"])
     O.write_run(out_base, spec.name, run_id, decided.select(*DECISION_COLUMNS[1:]),
-                subs.drop("remove_note"), removals)
+                subs.drop("remove_note"), O.link_removals(subs, ["position"]))
+
+
+def run_all_jobs(inputs: Inputs, out_base: str, run_id: int, max_accepted: int = D.P.DEFAULT_MAX) -> DataFrame:
+    """Runs every catalogue job in one batch and writes the outputs of each for ``run_id``.
+
+    The outputs equal those of single runs against the same art snapshot.
+    """
+    assert_catalog_valid(inputs.catalog)
+    decided = jobs_decided(inputs, list(JOBS.values()), max_accepted).checkpoint(eager=True)
+    for spec in JOBS.values():
+        write_job(out_base, spec, run_id, decided.where(F.col("job") == spec.name))
     return decided.select(*DECISION_COLUMNS)
 
 
+CAMPAIGN = ("job_cdbaby", "job_liveweb", "job_liveweb_proxied", "job_archive_companion", "job_archive_single_image",
+            "job_archive_no_music", "job_web_archive", "job_jamendo", "job_beatport", "job_itunes", "job_amazon")
+"""The order in which a campaign runs the jobs: those that replace a cover link come first."""
+
+
+def campaign_decided(inputs: Inputs, max_accepted: int = D.P.DEFAULT_MAX) -> Iterator[tuple[JobSpec, DataFrame]]:
+    """Each job of a campaign with its decisions; releases that an earlier job served have art in later ones.
+
+    All candidates are vetted once; a job then only needs the ids served so far.
+    """
+    vetted = jobs_vetted(inputs, [JOBS[name] for name in CAMPAIGN])
+    served = vetted.where(F.lit(False)).select("mbid")
+    for name in CAMPAIGN:
+        rows = (vetted.where(F.col("job") == name)
+                .join(served.withColumn("_served", F.lit(True)), "mbid", "left")
+                .withColumn("pre_reason", F.when(F.col("_served"), "has_art").otherwise(F.col("pre_reason")))
+                .drop("_served"))
+        decided = D.apply_budget(rows, ["position"], max_accepted).checkpoint(eager=True)
+        served = served.union(decided.where(F.col("reason") == "accepted").select("mbid").distinct())
+        yield JOBS[name], decided
+
+
+def artwork_campaign(inputs: Inputs, max_accepted: int = D.P.DEFAULT_MAX, out_base: str | None = None,
+                     run_id: int = 0) -> DataFrame:
+    """Runs all catalogue jobs in turn and returns the edits to file, at most one job's per release.
+
+    With ``out_base`` each job's decisions, submissions and link removals are written for ``run_id``.
+    """
+    edits = []
+    for spec, decided in campaign_decided(inputs, max_accepted):
+        if out_base:
+            write_job(out_base, spec, run_id, decided)
+        edits.append(decided.where(F.col("reason") == "accepted").select(
+            "job", "position", "mbid", "image_url", F.col("rel").cast("long").alias("removed_link"), "x_dim", "y_dim"))
+    return reduce(DataFrame.unionByName, edits)
+
+
 def run_manifest_job(inputs: Inputs, out_base: str, run_id: int, params: D.Params = D.Params(),
                      note: str = "", remove_note: str = "", job: str = "job_manifest",
                      earlier: DataFrame | None = None) -> DataFrame:
@@ -277,8 +332,25 @@ def incremental_run(inputs: Inputs, params: D.Params, run_id: int,
     return decided.select(F.lit(run_id).cast("long").alias("run_id"), *MANIFEST_DECISION_COLUMNS)
 
 
+def _contenders(eligible: DataFrame, max_accepted: int) -> DataFrame:
+    """The eligible lines without those that certainly come too late for their release.
+
+    A release's first line that gives art is always accepted, as are its lines
+    before that one. A line with ``max_accepted`` such lines between its
+    release's first and itself falls in a later run, when the release has art.
+    """
+    place = F.struct("file", "line_no")
+    first = eligible.where("_gives_art").groupBy("mbid").agg(F.min(place).alias("_first"))
+    sure = F.col("_first").isNull() | (place <= F.col("_first"))
+    counted = ordered_positions(eligible.join(first, "mbid", "left"), [F.col("file"), F.col("line_no")],
+                                position="_at", flag=sure, before="_ahead")
+    start = counted.where(place == F.col("_first")).groupBy("mbid").agg(F.min("_ahead").alias("_start"))
+    in_time = sure | (F.col("_ahead") - F.col("_start") < max_accepted)
+    return counted.join(start, "mbid", "left").where(in_time).select(eligible.columns).checkpoint(eager=True)
+
+
 def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None = None,
-                         job: str = "job_manifest") -> DataFrame:
+                         job: str = "job_manifest", note: str = "", remove_note: str = "") -> DataFrame:
     """Repeats budgeted runs until one accepts nothing; records the run that accepted each line.
 
     A line is eligible when it passes every gate and its release had no (front)
@@ -286,16 +358,15 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
     ``max`` eligible lines not taken before whose release no earlier run gave
     art (for front-only jobs, only front submissions give art).
 
-    Runs are settled in bulk: the head of the remaining eligible lines (the
-    lines that can fall in the next ``HEAD_RUNS`` runs) is ranked, each gets
-    the provisional run ``(rank - 1) div max``, and the first line whose
-    release was already served by an earlier provisional run marks the first
-    run that blocking can change. Every run before it is exact and is settled
-    in one pass; settled lines, and lines of releases they served, leave the
-    pool and the next head is ranked. A pass settles at least one run and up
-    to ``HEAD_RUNS`` when no blocking intervenes. With
-    ``out_base``, each settled run's submissions are written under its own run
-    id and a restart resumes after the last written run.
+    Runs are settled in bulk. Lines that certainly come too late are dropped
+    once. The rest are ranked and get the provisional run ``(rank - 1) div max``;
+    the first line whose release an earlier provisional run serves marks the
+    first run that can change, and all runs before it are exact. Only releases
+    whose lines lie within one budget of each other, in two runs, need a further pass.
+
+    With ``out_base``, the settled runs' link removals and submissions are written
+    under their run ids, submissions last. A restart goes on after the last run
+    with submissions and writes the removals of any later run again.
     """
     if params.max <= 0:
         raise ValueError("max must be above 0")
@@ -309,36 +380,26 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
                 .where(F.col("pre_reason") == "accepted")
                 .join(held, "mbid", "left_anti")
                 .transform(art_type_ids)
-                .select("file", "line_no", "mbid", "image_url", "type_ids",
+                .select("file", "line_no", "mbid", "url", "types", "comment", "rel", "image_url", "md5", "source",
+                        F.col("width").alias("x_dim"), F.col("height").alias("y_dim"), F.lit("accepted").alias("reason"),
                         (F.array_contains("type_ids", D.P.FRONT_TYPE_ID) | F.lit(not params.front_only))
                         .alias("_gives_art"))
                 .checkpoint(eager=True))
-    subs_path = f"{out_base.rstrip('/')}/submissions" if out_base else None
-    settled: DataFrame | None = None
+    eligible = _contenders(eligible, params.max)
+    settled = eligible.where(F.lit(False)).select("file", "line_no", F.lit(0).alias("run"))
     last_run = passes = 0
-    if subs_path:
-        prior = earlier_submissions(spark, out_base, job)
-        if prior is not None and not prior.isEmpty():
-            settled = prior.select("file", "line_no", F.col("run_id").cast("int").alias("run"))
-            last_run = settled.agg(F.max("run")).first()[0]
+    prior = earlier_submissions(spark, out_base, job) if out_base else None
+    if prior is not None and not prior.isEmpty():
+        settled = prior.select("file", "line_no", F.col("run_id").cast("int").alias("run")).checkpoint(eager=True)
+        last_run = settled.agg(F.max("run")).first()[0]
     while True:
-        pool = eligible
-        if settled is not None:
-            given = (eligible.join(settled.select("file", "line_no"), ["file", "line_no"], "left_semi")
-                     .where("_gives_art").select("mbid").distinct())
-            pool = (eligible.join(settled.select("file", "line_no"), ["file", "line_no"], "left_anti")
-                    .join(given, "mbid", "left_anti"))
-        head_rows = params.max * HEAD_RUNS
-        if head_rows <= HEAD_ROWS_LIMIT:
-            # Only the first HEAD_RUNS runs can be settled in this pass, so only
-            # the head of the pool is ranked: a top-k of at most head_rows lines,
-            # numbered in one small partition.
-            head = pool.orderBy("file", "line_no").limit(head_rows)
-            ranked = head.withColumn("_rank", F.row_number().over(
-                Window.orderBy("file", "line_no")))
-        else:
-            ranked = ordered_positions(pool, [F.col("file"), F.col("line_no")], position="_rank")
-        ranked = ranked.withColumn("_w", F.floor((F.col("_rank") - 1) / params.max).cast("long"))
+        given = (eligible.join(settled.select("file", "line_no"), MANIFEST_KEYS, "left_semi")
+                 .where("_gives_art").select("mbid").distinct())
+        pool = (eligible.select(*MANIFEST_KEYS, "mbid", "_gives_art")
+                .join(settled.select("file", "line_no"), MANIFEST_KEYS, "left_anti")
+                .join(given, "mbid", "left_anti"))
+        ranked = (ordered_positions(pool, [F.col("file"), F.col("line_no")], position="_rank")
+                  .withColumn("_w", F.floor((F.col("_rank") - 1) / params.max).cast("long")))
         first = ranked.where("_gives_art").groupBy("mbid").agg(F.min("_w").alias("_first_w"))
         marked = (ranked.join(first, "mbid", "left")
                   .withColumn("_blocked", F.coalesce(F.col("_w") > F.col("_first_w"), F.lit(False)))
@@ -352,19 +413,14 @@ def runs_until_exhausted(inputs: Inputs, params: D.Params, out_base: str | None
         limit = stats.cut if stats.cut is not None else stats.top + 1
         done = (marked.where(F.col("_w") < limit)
                 .select("file", "line_no", (F.col("_w") + 1 + last_run).cast("int").alias("run")))
-        if subs_path:
-            for run in range(last_run + 1, last_run + limit + 1):
-                O.write_partitioned(done.where(F.col("run") == run).join(eligible, ["file", "line_no"])
-                                    .select("file", "line_no", "mbid", "image_url", "type_ids"),
-                                    subs_path, job, run)
+        if out_base:
+            taken = eligible.join(done.withColumnRenamed("run", "run_id"), MANIFEST_KEYS)
+            subs = O.submissions(taken, ["run_id", *MANIFEST_KEYS], note, remove_note)
+            O.write_runs(out_base, job, subs.drop("remove_note"), O.link_removals(subs, ["run_id", *MANIFEST_KEYS]))
         passes += 1
-        settled = done if settled is None else settled.unionByName(done)
+        settled = settled.unionByName(done)
         if passes % 8 == 0:
-            # Each pass adds a filter over a materialised head; cut the union's lineage now and then.
+            # Each pass adds a filter over materialised rows; cut the union's lineage now and then.
             settled = settled.checkpoint(eager=True)
         last_run += limit
-    if settled is None:
-        return eligible.where(F.lit(False)).select("file", "line_no", F.lit(0).alias("run"),
-                                                   "mbid", "image_url")
-    return settled.join(eligible, ["file", "line_no"]).select(
-        "file", "line_no", F.col("run").cast("int").alias("run"), "mbid", "image_url")
+    return settled.join(eligible, MANIFEST_KEYS).select("file", "line_no", "run", "mbid", "image_url")

@@ -56,3 +56,10 @@ def write_run(out_base: str, job: str, run_id: int, decisions: DataFrame, subs:
     write_partitioned(subs, f"{base}/submissions", job, run_id)
     if removals is not None:
         write_partitioned(removals, f"{base}/link_removals", job, run_id)
+
+
+def write_runs(out_base: str, job: str, subs: DataFrame, removals: DataFrame) -> None:
+    """Writes the outboxes of many runs at once, each under its ``run_id``; submissions come last."""
+    for name, rows in (("link_removals", removals), ("submissions", subs)):
+        (rows.repartition("run_id").write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("run_id").parquet(f"{out_base.rstrip('/')}/{name}/job={job}"))

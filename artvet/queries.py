@@ -27,6 +27,7 @@ from artvet.plans import fetch as FQ
 from artvet.plans import decide as D
 from artvet.plans import jobs as J
 from artvet.plans import outbox as O
+from artvet.plans import reports as R
 from artvet.plans import selections as S
 from artvet.session import checkpoint_dir
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
@@ -351,6 +352,33 @@ def decision_reason_summary(spark, base):
     return J.decision_reason_summary(J.all_jobs(_inputs(spark, base)))
 
 
+def artwork_campaign(spark, base):
+    """All catalogue jobs in turn: the edits to file, each release served by one job only."""
+    return J.artwork_campaign(_inputs(spark, base))
+
+
+def artwork_backlog(spark, base):
+    """What stops each release without artwork from getting some."""
+    inputs = _inputs(spark, base)
+    return R.artwork_backlog(inputs.catalog, D.releases_with_art(inputs.existing_art),
+                             J.jobs_vetted(inputs, list(J.JOBS.values())))
+
+
+def dead_links(spark, base):
+    """Linked URLs that can no longer be fetched, since when, and how many releases link to them."""
+    return R.dead_links(_cat(spark, base), read_responses(spark, base))
+
+
+def placeholder_candidates(spark, base):
+    """Digests of images that the links of many releases lead to: probably placeholders."""
+    return R.placeholder_candidates(_cat(spark, base), _inputs(spark, base).vetting_facts(False))
+
+
+def manifest_validate(spark, base):
+    """The problems of each manifest line that would edit the wrong release or link."""
+    return R.checked_manifest(read_manifest_lines(spark, base), _cat(spark, base)).drop("line")
+
+
 def _job(name):
     def run(spark, base, max_accepted: int = P.DEFAULT_MAX):
         return J.catalog_job(_inputs(spark, base), name, max_accepted)
@@ -397,3 +425,9 @@ def responses_stream_profile(spark, base):
     """Streams the fetch log; the image profile of each URL's latest fetch."""
     responses = ST.stream_table(spark, f"{base.rstrip('/')}/responses.parquet", "responses")
     return ST.responses_stream_profile(responses, _stream_state(spark, "responses"))
+
+
+def listing_stream_gates(spark, base):
+    """Streams repeated listing fetches over the fetch log; each archive item's latest gate verdicts."""
+    refetches = ST.stream_table(spark, f"{base.rstrip('/')}/listing_refetches.parquet", "responses")
+    return ST.listing_stream_gates(refetches, read_responses(spark, base), _stream_state(spark, "listings"))

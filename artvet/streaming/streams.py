@@ -2,9 +2,8 @@
 
 Each stream keeps its progress in a checkpoint under a caller-given state
 folder, which must be shared storage on a cluster. Micro-batches are staged
-into a Parquet table partitioned by batch id and written with dynamic
-partition overwrite, so a batch replayed after a restart replaces its own
-rows instead of adding them again. Results that depend on every row (the
+into a Parquet table with one folder per batch id, so a batch replayed after a
+restart replaces its own rows instead of adding them again. Results that depend on every row (the
 ordered budget, whole-table exclusivity) are recomputed from the staged rows.
 """
 
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from artvet.functions import patterns as P
+from artvet.operators.listings import gate_verdicts
 from artvet.operators.manifest import manifest_read
 from artvet.operators.responses import IMAGE_FIELDS, latest_by_url, response_facts
 from artvet.plans import decide as D
@@ -43,17 +44,7 @@ def stream_table(spark: SparkSession, path: str, name: str,
 
 def _stage(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes one micro-batch as the partition ``_batch=<batch_id>``, replacing a replay."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
-            BATCH).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def _run(query_df: DataFrame, sink, checkpoint: str, once: bool, mode: str = "append") -> StreamingQuery:
@@ -152,22 +143,48 @@ def profile_path(state: str) -> str:
 def responses_stream_profile(responses: DataFrame, state: str, once: bool = True):
     """Profiles images as fetches arrive, keeping only each URL's latest fetch.
 
-    Each fetch is profiled when it arrives (no body is kept); a streaming
-    aggregation holds, per URL, the facts of the fetch with the greatest
-    fetched_at, in the checkpointed state store, so a late but older fetch
-    never replaces a newer one. The latest facts are rewritten after each
-    batch; URLs whose latest fetch failed are left out of the profile.
+    Each fetch is profiled once, when it arrives, and only its facts are staged
+    (no body is kept). The result takes each URL's fetch with the greatest
+    fetched_at, so a late but older fetch never replaces a newer one; URLs
+    whose latest fetch failed are left out.
     """
-    spark = responses.sparkSession
-    facts = response_facts(responses, ("image",))
-    latest = latest_by_url(facts, ["status"] + IMAGE_FIELDS)
     target = profile_path(state)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        _stage(response_facts(batch, ("image",)), target, batch_id)
 
-    q = _run(latest, sink, f"{state.rstrip('/')}/checkpoint", once, mode="complete")
+    q = _run(responses, sink, f"{state.rstrip('/')}/checkpoint", once)
     if not once:
         return q
-    return (spark.read.parquet(target).where(F.col("status") == 200)
-            .select("url", *IMAGE_FIELDS))
+    latest = latest_by_url(responses.sparkSession.read.parquet(target), ["status"] + IMAGE_FIELDS)
+    return latest.where(F.col("status") == 200).select("url", *IMAGE_FIELDS)
+
+
+def listing_stream_gates(refetches: DataFrame, responses: DataFrame, state: str, once: bool = True):
+    """Keeps each archive item's gate verdicts current as its listing is fetched again.
+
+    ``responses`` is the fetch log so far, ``refetches`` the stream of later
+    fetches, in any order. The latest fetch of a listing counts (of two at the
+    same time the streamed one); while that one failed, the item has no verdict.
+    """
+    target = f"{state.rstrip('/')}/listings"
+
+    def facts(fetches: DataFrame) -> DataFrame:
+        listings = fetches.where(F.col("url").rlike(P.ARCHIVE_LISTING_URL) & F.col("fetched_at").isNotNull())
+        return response_facts(listings, ("listing",))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _stage(facts(batch), target, batch_id)
+
+    q = _run(refetches, sink, f"{state.rstrip('/')}/checkpoint", once)
+    if not once:
+        return q
+    every = (facts(responses).withColumn("_streamed", F.lit(0))
+             .unionByName(refetches.sparkSession.read.parquet(target).drop(BATCH).withColumn("_streamed", F.lit(1))))
+    latest = (every.groupBy("url")
+              .agg(F.max_by(F.struct("status", "listing_item", "listing", "fetched_at"),
+                            F.struct("fetched_at", "_streamed")).alias("l"))
+              .where((F.col("l.status") == 200) & F.col("l.listing").isNotNull())
+              .select(F.col("l.listing_item").alias("item"), "l.listing.*", "l.fetched_at"))
+    single, no_music = gate_verdicts()
+    return latest.select("item", single.alias("single_image"), no_music.alias("no_music"), "fetched_at")

@@ -36,6 +36,7 @@ ARCHIVE_BARE_HOST = (r"(?s)^(.*?)http://archive.org/", r"$1http://www.archive.or
 ARCHIVE_DETAILS_PAGE = (r"(?s)^(.*?)http://www.archive.org/download/([^/]+)/.*",
                         r"$1http://www.archive.org/details/$2")
 ARCHIVE_ITEM_ROUTE = r"^http://www\.archive.org/download/([^/]+)/"
+ARCHIVE_DOWNLOADS = "http://archive.org/download/"
 ARCHIVE_LISTING_URL = r"^http://archive\.org/download/([^/]+)/\1_files\.xml\z"
 
 # Resolver routes, tested in this order against a manifest URL.

@@ -13,7 +13,7 @@ from artvet.operators import responses as R
 def listing_files(responses: DataFrame) -> DataFrame:
     """One row per kept file of each item's latest successful listing, classified by extension."""
     item = U.group_or_null(F.col("url"), P.ARCHIVE_LISTING_URL, 1)
-    listings = (responses.where(item.isNotNull())
+    listings = (R.item_listings(responses)
                 .transform(R.latest_responses)
                 .where(F.col("status") == 200)
                 .select(item.alias("item"),

@@ -168,6 +168,19 @@ LISTING_FIELDS = ["listing_item", "listing"]
 PARTS = {"image": IMAGE_FIELDS, "documents": DOCUMENT_FIELDS, "listing": LISTING_FIELDS}
 
 
+def provider_documents(responses: DataFrame) -> DataFrame:
+    """The fetches of album pages, product pages and store API replies that name an image."""
+    url = F.col("url")
+    return responses.where(url.rlike(P.ROUTE_MAGNATUNE) | url.rlike(P.ROUTE_AMAZON)
+                           | url.startswith(P.BEATPORT_API_PREFIX) | url.startswith(P.ITUNES_LOOKUP_PREFIX))
+
+
+def item_listings(responses: DataFrame) -> DataFrame:
+    """The fetches of archive items' file listings; the scan skips files and pages without any."""
+    url = F.col("url")
+    return responses.where(url.startswith(P.ARCHIVE_DOWNLOADS) & url.rlike(P.ARCHIVE_LISTING_URL))
+
+
 def response_facts(responses: DataFrame, parts: tuple[str, ...] = tuple(PARTS)) -> DataFrame:
     """Per fetch: the requested facts (image profile, provider documents, listing counts).
 

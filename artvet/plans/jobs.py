@@ -109,9 +109,8 @@ class Inputs:
     def facts_for(self, parts: tuple[str, ...]) -> DataFrame:
         """The latest fetch facts limited to ``parts``, computed and checkpointed once each.
 
-        When a fetch-facts table was given (see :func:`write_fetch_facts`), it
-        is read instead: the fetch log is then profiled once per version, not
-        once per job.
+        When fetch facts were given (see ``streams.update_fetch_facts``), they
+        are read instead: each fetch is then profiled once, not once per job.
         """
         if self.fetch_facts is not None:
             return self.fetch_facts
@@ -125,15 +124,6 @@ class Inputs:
         return self.facts_for(("image", "documents", "listing") if gated else ("image", "documents"))
 
 
-def write_fetch_facts(responses: DataFrame, path: str) -> None:
-    """Materialises the latest fetch facts of every URL (all parts) as a Parquet table.
-
-    Jobs given this table through ``Inputs(fetch_facts=...)`` skip profiling
-    the fetch log themselves.
-    """
-    latest_facts(responses).write.mode("overwrite").parquet(path)
-
-
 def _job_table(spark: SparkSession, specs: list[JobSpec]) -> DataFrame:
     """One row per job with its selection and gates (a parameter table, never data)."""
     rows = [(j.name, j.selection, j.min_px, j.front_only, j.single_image, j.no_music) for j in specs]

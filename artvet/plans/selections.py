@@ -208,7 +208,7 @@ def _companion_pages(cat: Catalog) -> DataFrame:
                     U.archive_www_host(F.col("url")).alias("_cpage")))
 
 
-def _manifest_rows(cat: Catalog, names: tuple[str, ...]) -> DataFrame:
+def manifest_rows(cat: Catalog, names: tuple[str, ...]) -> DataFrame:
     """Unordered manifest rows of the named selections."""
     rows = selection_rows(cat, names).where("candidate")
     emitted = _by_selection({n: SELECTIONS[n].emit(F.col("source_url")) if SELECTIONS[n].emit
@@ -230,7 +230,7 @@ def _order_keys(descending: Column | bool) -> list[Column]:
 def all_candidates(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
     """Every named selection's manifest in one plan, numbered per selection."""
     names = tuple(names or SELECTIONS)
-    ranked = ordered_positions(_manifest_rows(cat, names), _order_keys(F.col("_desc")),
+    ranked = ordered_positions(manifest_rows(cat, names), _order_keys(F.col("_desc")),
                                group=["selection"])
     return ranked.select("selection", "link_id", "mbid", "url", "source_url", "rel", "position",
                          "last_updated")

@@ -21,7 +21,8 @@ from artvet.operators import listings as LS
 from artvet.operators import manifest as M
 from artvet.operators import resolve as RV
 from artvet.operators.ordering import ordered_positions
-from artvet.operators.responses import latest_facts, latest_responses as _latest_responses
+from artvet.operators.responses import (item_listings, latest_facts, latest_responses as _latest_responses,
+                                        provider_documents)
 from artvet.plans import checks as CK
 from artvet.plans import fetch as FQ
 from artvet.plans import decide as D
@@ -46,9 +47,19 @@ def _inputs(spark: SparkSession, base: str) -> J.Inputs:
     return J.Inputs.read(spark, base)
 
 
-def _facts(spark: SparkSession, base: str, *parts: str) -> DataFrame:
-    """Latest fetch facts per URL, limited to the named parts when given."""
-    return latest_facts(read_responses(spark, base), parts or ("image", "documents", "listing"))
+def _images(spark: SparkSession, base: str) -> DataFrame:
+    """Latest image facts of every URL."""
+    return latest_facts(read_responses(spark, base), ("image",))
+
+
+def _documents(spark: SparkSession, base: str) -> DataFrame:
+    """Latest facts of the provider documents."""
+    return latest_facts(provider_documents(read_responses(spark, base)), ("documents",))
+
+
+def _listings(spark: SparkSession, base: str) -> DataFrame:
+    """Latest facts of the archive items' listings."""
+    return latest_facts(item_listings(read_responses(spark, base)), ("listing",))
 
 
 def _manifest(spark: SparkSession, base: str) -> DataFrame:
@@ -203,23 +214,23 @@ def art_type_ids(spark, base):
 
 
 def listing_gates(spark, base):
-    return LS.listing_gates(_manifest(spark, base), _facts(spark, base, "listing")).select(
+    return LS.listing_gates(_manifest(spark, base), _listings(spark, base)).select(
         "file", "line_no", "item", "single_image", "no_music")
 
 
 def resolve_urls(spark, base):
-    return RV.resolve_urls(_manifest(spark, base), _facts(spark, base, "documents")).select(
+    return RV.resolve_urls(_manifest(spark, base), _documents(spark, base)).select(
         "file", "line_no", "url", "provider", "lookup_url", "image_url", "status")
 
 
 def url_basename(spark, base):
-    resolved = RV.resolve_urls(_manifest(spark, base), _facts(spark, base, "documents"))
+    resolved = RV.resolve_urls(_manifest(spark, base), _documents(spark, base))
     return RV.url_basename(resolved.where(F.col("status") == "ok")).select(
         "file", "line_no", "image_url", "basename")
 
 
 def fetch_outcomes(spark, base):
-    facts = _inputs(spark, base).facts
+    facts = _inputs(spark, base).facts_for(("documents",))
     resolved = RV.resolve_urls(_manifest(spark, base), facts).where(F.col("status") == "ok")
     st = facts.select(F.col("url").alias("_u"), F.col("status").alias("http_status"))
     return (resolved.join(st, U.spread_null_key(F.col("image_url"), F.col("url")) == F.col("_u"),
@@ -231,8 +242,7 @@ def fetch_outcomes(spark, base):
 
 def _resolver(provider):
     def run(spark, base):
-        return RV.resolve_provider(_manifest(spark, base), _facts(spark, base, "documents"),
-                                   provider)
+        return RV.resolve_provider(_manifest(spark, base), _documents(spark, base), provider)
     run.__name__ = f"resolve_{provider}"
     run.__doc__ = f"The {provider} resolver over the manifest URLs its route matches."
     return run
@@ -258,22 +268,22 @@ def latest_responses(spark, base):
 
 
 def widest_rendition(spark, base):
-    facts = _facts(spark, base, "documents")
+    facts = _documents(spark, base)
     return (facts.where(F.col("url").startswith(P.BEATPORT_API_PREFIX) & (F.col("status") == 200))
             .select("url", F.col("beatport.parsed").alias("parsed"),
                     F.col("beatport.width").alias("width"), F.col("beatport.url").alias("image_url")))
 
 
 def image_profile(spark, base):
-    return IM.image_profile(_facts(spark, base, "image"))
+    return IM.image_profile(_images(spark, base))
 
 
 def placeholder_hash_matches(spark, base):
-    return IM.placeholder_hash_matches(IM.image_profile(_facts(spark, base, "image")))
+    return IM.placeholder_hash_matches(IM.image_profile(_images(spark, base)))
 
 
 def repeated_image_digests(spark, base):
-    return IM.repeated_image_digests(IM.image_profile(_facts(spark, base, "image")))
+    return IM.repeated_image_digests(IM.image_profile(_images(spark, base)))
 
 
 def listing_files(spark, base):
@@ -281,7 +291,7 @@ def listing_files(spark, base):
 
 
 def listing_profile(spark, base):
-    return LS.listing_profile(_facts(spark, base, "listing"))
+    return LS.listing_profile(_listings(spark, base))
 
 
 # --- decisions and jobs -------------------------------------------------------------
@@ -341,7 +351,7 @@ def runs_until_exhausted(spark, base):
 def fetch_queue(spark, base):
     """URLs the manifest and the catalogue selections need whose latest fetch is missing or failed."""
     inputs = _inputs(spark, base)
-    return FQ.fetch_queue(inputs.lines, inputs.catalog, inputs.vetting_facts(False))
+    return FQ.fetch_queue(inputs.lines, inputs.catalog, inputs.facts_for(("documents",)))
 
 
 def all_jobs_run(spark, base):

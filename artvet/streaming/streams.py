@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from artvet.functions import patterns as P
 from artvet.operators.listings import gate_verdicts
 from artvet.operators.manifest import manifest_read
-from artvet.operators.responses import IMAGE_FIELDS, latest_by_url, response_facts
+from artvet.operators.responses import IMAGE_FIELDS, PARTS, latest_by_url, response_facts
 from artvet.plans import decide as D
 from artvet.plans import outbox as O
 from artvet.plans.jobs import MANIFEST_DECISION_COLUMNS, MANIFEST_KEYS
@@ -160,6 +160,23 @@ def responses_stream_profile(responses: DataFrame, state: str, once: bool = True
     return latest.where(F.col("status") == 200).select("url", *IMAGE_FIELDS)
 
 
+def update_fetch_facts(responses: DataFrame, state: str) -> DataFrame:
+    """Profiles the fetches that arrived since the last update; returns the latest facts of every URL.
+
+    ``responses`` is a stream of the fetch log's files. ``state`` keeps the facts
+    of each fetch, without its body, and which files they came from, so no fetch
+    is profiled twice. Give the result to jobs through ``Inputs(fetch_facts=...)``.
+    """
+    target = f"{state.rstrip('/')}/facts"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _stage(response_facts(batch), target, batch_id)
+
+    _run(responses, sink, f"{state.rstrip('/')}/checkpoint", once=True)
+    fields = ["status", *(f for part in PARTS.values() for f in part)]
+    return latest_by_url(responses.sparkSession.read.parquet(target), fields).checkpoint(eager=True)
+
+
 def listing_stream_gates(refetches: DataFrame, responses: DataFrame, state: str, once: bool = True):
     """Keeps each archive item's gate verdicts current as its listing is fetched again.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,10 +152,13 @@ def test_fetch_queue_matches_model(spark, data_root, worlds, scale):
     base = os.path.join(data_root, scale)
     got = {(r.url, r.kind): (r.reason, r.last_status, r.sources)
            for r in Q.fetch_queue(spark, base).collect()}
-    cands = set()
+    cands, listed = set(), set()
     for name in ("cdbaby", "liveweb", "liveweb_proxied", "web_archive", "archive_companion",
                  "archive_no_music", "jamendo", "beatport", "itunes", "amazon"):
-        cands |= {row[1] for row in duck(base).execute(oracle_queries()[f"candidates_{name}"]).fetchall()}
+        urls = {row[1] for row in duck(base).execute(oracle_queries()[f"candidates_{name}"]).fetchall()}
+        cands |= urls
+        if name in ("archive_companion", "archive_no_music"):
+            listed |= urls
     sources = {u for _f, _n, _m, u, *_ in world.manifest() if u is not None} | cands
     need = {}
     for url in sources:
@@ -163,6 +167,12 @@ def test_fetch_queue_matches_model(spark, data_root, worlds, scale):
             need[(lookup, "document")] = need.get((lookup, "document"), 0) + 1
         if status == "ok":
             need[(image, "image")] = need.get((image, "image"), 0) + 1
+    for url in listed:
+        item = re.match(r"http://www\.archive\.org/download/([^/]+)/", url)
+        if item:
+            listing = f"http://archive.org/download/{item[1]}/{item[1]}_files.xml"
+            need[(listing, "listing")] = need.get((listing, "listing"), 0) + 1
+    assert listed
     want = {}
     for (url, kind), n in need.items():
         latest = world.latest.get(url)

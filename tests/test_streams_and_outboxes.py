@@ -140,11 +140,18 @@ def test_entry_folder_is_never_named_by_library(small):
                 assert "/root/testdata" not in text
 
 
-def test_materialised_fetch_facts_give_the_same_decisions(spark, small, scratch):
+def test_an_update_of_the_fetch_facts_profiles_new_fetches_only_and_changes_no_decision(spark, small, scratch):
     inputs = J.Inputs.read(spark, small)
-    J.write_fetch_facts(inputs.responses, f"{scratch}/facts")
-    stored = J.Inputs(inputs.catalog, inputs.responses, inputs.existing_art, inputs.lines,
-                      fetch_facts=spark.read.parquet(f"{scratch}/facts"))
+    log, state = f"{scratch}/log", f"{scratch}/state"
+    late = F.crc32("url") % 2 == 0
+    counts = []
+    for part in (~late, late):
+        inputs.responses.where(part).coalesce(1).write.mode("append").parquet(log)
+        facts = ST.update_fetch_facts(ST.stream_table(spark, log, "responses"), state)
+        counts.append(spark.read.parquet(f"{state}/facts").groupBy("_batch").count().orderBy("_batch").collect())
+    assert len(counts[0]) == 1 and len(counts[1]) == 2 and counts[1][0] == counts[0][0]
+    assert sum(r["count"] for r in counts[1]) == inputs.responses.count()
+    stored = J.Inputs(inputs.catalog, inputs.responses, inputs.existing_art, inputs.lines, fetch_facts=facts)
     cols = J.MANIFEST_DECISION_COLUMNS
     params = D.Params(single_image=True, min_px=100)
     assert rows(J.manifest_job(stored, params), cols) == rows(J.manifest_job(inputs, params), cols)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from artvet.llm.words import span_hashes, text_chunks
 
-MEMO_PIECES = 1_000_000
-"""Pieces whose tokens a worker remembers; beyond it starts afresh, which only costs time."""
+MEMO_ENTRIES = 250_000
+"""Pieces, and pairs of tokens, that a worker remembers; beyond it starts afresh, which only costs time."""
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
@@ -134,10 +134,9 @@ class BytePairs:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.memo) > MEMO_PIECES:
-            self.memo.clear()
-        if len(self.fits) > 4 * MEMO_PIECES:
-            self.fits.clear()
+        for memory in (self.memo, self.fits):
+            if len(memory) > MEMO_ENTRIES:
+                memory.clear()
         raw, memo, known = data.tobytes(), self.memo, []
         for key, start, end in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
             tokens = memo.get(key)
@@ -206,6 +205,37 @@ def _encoder(path: str) -> BytePairs:
     return BytePairs(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """The batches with ``token_ids`` in place of their first column, the texts."""
+    encoder = _encoder(ranks_path)
+    for batch in batches:
+        for first, data, offsets in text_chunks(batch.column(0)):
+            ids, begins = encoder.encode_texts(data, offsets)
+            lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([*(c.slice(first, len(lists)) for c in batch.columns[1:]), lists],
+                                             names=[*batch.schema.names[1:], "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str, at: int) -> Iterator[pa.RecordBatch]:
+    """The batches with ``decoded``, the bytes of the token ids in column ``at``."""
+    tokens = _token_bytes(ranks_path)
+    for batch in batches:
+        ids, out = batch.column(at), []
+        for i in range(batch.num_rows):
+            own = ids[i].values
+            out.append(b"".join(map(tokens.__getitem__, own.to_numpy(zero_copy_only=False).tolist())) if own is not None else b"")
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "decoded"])
+
+
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def encode(docs: DataFrame, ranks_path: str, *, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row with ``token_ids``, the text's tokens.
 
@@ -213,45 +243,30 @@ def encode(docs: DataFrame, ranks_path: str, *, text_col: str = "text", keep: tu
     tokens' strings are ordinary text. Null and empty texts have no tokens.
     """
     source = docs.select(F.col(text_col).alias("_encoded"), *keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[1:])
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path)
-        for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(0)):
-                ids, begins = encoder.encode_texts(data, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([*(c.slice(first, len(lists)) for c in batch.columns[1:]), lists],
-                                                 names=[*batch.schema.names[1:], "token_ids"])
-
-    return source.mapInArrow(rows, f"{schema}, token_ids array<int>")
+    return source.mapInArrow(lambda batches: _encoded(batches, ranks_path),
+                             f"{_columns(source.drop('_encoded'))}, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str, *, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its tokens stand for (none for null)."""
     at = encoded.columns.index(ids_col)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks_path, at), f"{_columns(encoded)}, decoded binary")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(ranks_path).tokens
-        for batch in batches:
-            ids, out = batch.column(at), []
-            for i in range(batch.num_rows):
-                own = ids[i].values
-                out.append(b"".join(map(tokens.__getitem__, own.to_numpy(zero_copy_only=False).tolist())) if own is not None else b"")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(rows, f"{schema}, decoded binary")
 
+def round_trip_digests(docs: DataFrame, ranks_path: str, *, text_col: str = "text") -> DataFrame:
+    """Encodes and decodes every text; doc_id, n_tokens and the digests of the ids and of the decoded bytes.
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers) and decoded_sha256 of decoded rows."""
+    The ids are hashed as little-endian 32-bit numbers. All of it is one pass, so
+    that a task needs one worker and passes no tokens between processes.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _decoded(_encoded(batches, ranks_path), ranks_path, 1):
             own = [x.values.to_numpy(zero_copy_only=False).astype("<u4") for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in own], pa.int64()),
-                                              pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in own], pa.string()), batch.column(2)],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([len(x) for x in own], pa.int64()),
+                pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in own], pa.string()),
+                pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)], pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(
+    return docs.select(F.col(text_col).alias("_encoded"), "doc_id").mapInArrow(
         rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

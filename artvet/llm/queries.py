@@ -74,8 +74,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     The vocabulary lies in the folder that TOKENIZER_DIR names.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
-    return byte_bpe.digests(decoded)
+    return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), ranks)
 
 
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_tokens_equal_rank_merging_and_decode_to_the_text(spark):
     for r in rows:
         assert r.token_ids == own.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
+    digests = {r.doc_id: r for r in byte_bpe.round_trip_digests(frame(spark, texts), path).collect()}
+    assert len(digests) == len(texts)
+    for r in rows:
+        own_digests = digests[r.doc_id]
+        assert own_digests.n_tokens == len(r.token_ids)
+        assert own_digests.ids_sha256 == hashlib.sha256(np.array(r.token_ids, "<u4").tobytes()).hexdigest()
+        assert own_digests.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
 
 
 def test_secrets_equal_plain_expressions(spark):

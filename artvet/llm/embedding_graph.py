@@ -1,15 +1,15 @@
-"""Near-duplicate vectors by a pruned neighbour graph.
-
-Each label's vectors are dealt to overlapping clusters around a few of them. A
-cluster builds a graph in which every vector keeps a few diverse neighbours
-(robust pruning). The neighbour lists that a vector got in its clusters are
-united. Each vector then looks for its like in the cluster it is nearest to: a
-greedy walk from the cluster's medoid finds the place, and from there the search
-spreads over all neighbours within range. Links are confirmed in double precision.
+"""Near-duplicate vectors, found by comparing blocks of vectors exactly.
+
+Each label's vectors are dealt to clusters around a few of them, and clusters are
+written in blocks to the shared folder. Every block is then compared with all
+blocks of its label. A vector skips a cluster only if it lies so far on its own
+side of the plane between both centres that nothing beyond can link with it, so
+no link is missed, whatever the size of its group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,118 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artvet.llm.components import connected_components
-from artvet.llm.staging import staged
-
-OVERLAP = 3
-"""Clusters that hold each vector."""
+from artvet.llm.shared_arrays import map_array, write_array
+from artvet.llm.staging import new_folder, staged
 
-DEGREE, BEAM, SLACK = 24, 32, 1.2
-"""Neighbours kept per vector and cluster, width of the greedy search, and how much nearer a rival must be to prune one."""
+BLOCK = 4096
+"""About how many vectors a block holds at most."""
 
 BATCH = 256
 
 
-def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, width: int = BEAM) -> np.ndarray:
-    """The ``width`` nearest nodes (-1: none) that a beam search from ``start`` meets, for each query, nearest first."""
-    count = len(queries)
-    rows = np.arange(count)[:, None]
-    seen = np.zeros((count, len(vectors) + 1), bool)
-    seen[:, [start, -1]] = True
-    beam = np.full((count, width), -1)
-    near = np.full((count, width), -2.0)
-    beam[:, 0], near[:, 0] = start, queries @ vectors[start]
-    done = np.zeros((count, width), bool)
+def join_parts(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``part`` (the smallest member of each node's group) after the links between ``a`` and ``b``."""
     while True:
-        open_ = np.where(done | (beam < 0), -3.0, near)
-        pick = open_.argmax(1)
-        live = np.flatnonzero(open_[rows[:, 0], pick] > -3)
-        if not len(live):
-            return beam
-        done[live, pick[live]] = True
-        found = graph[beam[live, pick[live]]]
-        new = ~seen[live[:, None], found]
-        seen[live[:, None], found] = True
-        score = np.where(new, np.einsum("qd,qnd->qn", queries[live], vectors[found]), -2.0)
-        all_nodes = np.concatenate([beam[live], np.where(new, found, -1)], 1)
-        all_near = np.concatenate([near[live], score], 1)
-        all_done = np.concatenate([done[live], ~new], 1)
-        best = np.argsort(-all_near, axis=1, kind="stable")[:, :width]
-        beam[live], near[live], done[live] = (np.take_along_axis(x, best, 1) for x in (all_nodes, all_near, all_done))
-
-
-def prune(vectors: np.ndarray, node: int, others: np.ndarray) -> np.ndarray:
-    """Up to DEGREE of ``others``, nearest first, without those much nearer to one already kept than to ``node``."""
-    others = np.unique(others[(others >= 0) & (others != node)])
-    own = vectors[others]
-    distance = np.sqrt(np.maximum(2 - 2 * own @ vectors[node], 0))
-    between = np.sqrt(np.maximum(2 - 2 * own @ own.T, 0))
-    left, kept = np.ones(len(others), bool), []
-    for i in np.argsort(distance, kind="stable"):
-        if left[i]:
-            kept.append(others[i])
-            if len(kept) == DEGREE:
-                break
-            left &= SLACK * between[i] > distance
-    return np.array(kept, np.int64)
-
-
-def medoid(vectors: np.ndarray) -> int:
-    return int(np.argmax(vectors @ vectors.mean(0)))
-
-
-def build_graph(vectors: np.ndarray) -> np.ndarray:
-    """A pruned neighbour graph: a row of node numbers per vector, -1 where it has fewer.
-
-    Vectors join in batches of growing size. Each links to a pruned selection of
-    what its search met, and these link back.
-    """
-    count = len(vectors)
-    graph = np.full((count, 2 * DEGREE), -1)
-    order = np.random.default_rng(count).permutation(count)
-    first = medoid(vectors)
-    order = np.concatenate([[first], order[order != first]])
-    at = 1
-    while at < count:
-        batch = order[at:at + min(BATCH, at)]
-        met = greedy_search(vectors, graph, vectors[batch], first)
-        for i, node in enumerate(batch):
-            # Members of one batch cannot meet each other in the search.
-            kept = prune(vectors, node, np.concatenate([met[i], batch]) if len(batch) <= 2 * DEGREE else
-                         np.concatenate([met[i], batch[np.argsort(-(vectors[batch] @ vectors[node]))[:DEGREE]]]))
-            graph[node, :len(kept)] = kept
-            for other in kept:
-                free = np.flatnonzero(graph[other] < 0)
-                if node in graph[other]:
-                    continue
-                if len(free):
-                    graph[other, free[0]] = node
-                else:
-                    again = prune(vectors, other, np.append(graph[other], node))
-                    graph[other] = -1
-                    graph[other, :len(again)] = again
-        at += len(batch)
-    return graph
-
-
-def within_range(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) pairs with a cosine of ``least`` or more that spread from where the greedy search ends."""
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, -1] = True
-    near = greedy_search(vectors, graph, queries, start)
-    query, node = np.nonzero(near >= 0)
-    node = near[query, node]
-    found = []
-    while len(query):
-        seen[query, node] = True
-        hit = np.concatenate([np.einsum("pd,pd->p", queries[query[i:i + 65536]], vectors[node[i:i + 65536]]) >= least
-                              for i in range(0, len(query), 65536)])
-        query, node = query[hit], node[hit]
-        found.append((query, node))
-        following = graph[node]
-        query = np.repeat(query, following.shape[1])
-        pairs = np.unique((query * (len(vectors) + 1) + following.ravel() % (len(vectors) + 1))[~seen[query, following.ravel()]])
-        query, node = np.divmod(pairs, len(vectors) + 1)
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        x, y = part[a], part[b]
+        apart = x != y
+        if not apart.any():
+            return part
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        above = np.arange(len(part))
+        np.minimum.at(above, np.maximum(x, y), np.minimum(x, y))
+        while (above[above] != above).any():
+            above = above[above]
+        part = above[part]
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -150,33 +60,58 @@ def _units(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "unit": [unit(v, k) for v, k in zip(frame["values"], frame["label"].notna())]})
 
 
-def _graph_lists(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("node", ignore_index=True)
-    graph, nodes = build_graph(_matrix(group["unit"])), group["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "near": [nodes[row[row >= 0]] for row in graph]})
-
-
-def _search(group: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For the vectors at home in this cluster: how many vectors they link with, and one linked node that joins their component."""
-    group = group.sort_values("node", ignore_index=True)
-    vectors, nodes, copies = _matrix(group["unit"]), group["node"].to_numpy(), group["copies"].to_numpy()
-    lists = [np.searchsorted(nodes, own[np.isin(own, nodes)]) for own in group["near"]]
-    graph = np.full((len(nodes), max(map(len, lists), default=0) or 1), -1)
-    for i, own in enumerate(lists):
-        graph[i, :len(own)] = own
-    home = np.flatnonzero(group["home"].to_numpy())
-    part, links, start = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), medoid(vectors)
-    for i in range(0, len(home), BATCH):
-        own = home[i:i + BATCH]
-        query, node = within_range(vectors, graph, vectors[own], start, least)
-        query = own[query]
-        query, node = query[query != node], node[query != node]
-        links += np.bincount(query, copies[node], len(nodes)).astype(np.int64)
-        while len(apart := np.flatnonzero(part[query] != part[node])):
-            a, b = part[query[apart[0]]], part[node[apart[0]]]
-            part[part == max(a, b)] = min(a, b)
-    keep = (part != np.arange(len(nodes))) | group["home"].to_numpy()
-    return pd.DataFrame({"node": nodes, "links": links, "home": group["home"], "other": nodes[part]})[keep]
+def _linked(queries: np.ndarray, vectors: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Which ``vectors`` each query links with, some queries at a time, with the number of the first."""
+    for i in range(0, len(queries), BATCH):
+        yield i, queries[i:i + BATCH] @ vectors.T >= least
+
+
+class _Blocks:
+    """Blocks in the shared folder: unit vectors, and beside them their nodes, copies and groups within the block."""
+
+    def __init__(self, folder: str, least: float) -> None:
+        self.folder, self.least = folder, least
+
+    def write(self, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node", ignore_index=True)
+        vectors, part = _matrix(group["unit"]), np.arange(len(group))
+        for i, hit in _linked(vectors, vectors, self.least):
+            query, other = np.nonzero(hit)
+            part = join_parts(part, query + i, other)
+        first = group.iloc[:1]
+        name = f"{first['cluster'][0]}-{first['part'][0]}-{first['node'][0]}"
+        write_array(self.folder, f"units-{name}", vectors.ravel())
+        write_array(self.folder, f"nodes-{name}", np.concatenate([group["node"], group["copies"], part]).astype(np.int64))
+        return first[["label", "cluster"]].assign(name=name)
+
+    def read(self, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        nodes, copies, part = map_array(self.folder, f"nodes-{name}", np.int64).reshape(3, -1)
+        return map_array(self.folder, f"units-{name}", np.float64).reshape(len(nodes), -1), nodes, copies, part
+
+    def search(self, name: str, centre: np.ndarray, others: list[tuple[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        """How many rows each vector of a block links with, itself included, and nodes (``other``) that join its group."""
+        vectors, nodes, _, part = self.read(name)
+        links = np.zeros(len(nodes))
+        reach = math.sqrt(1 - self.least ** 2) if 0 < self.least < 1 else float(self.least <= 0)
+        for other, place in others:
+            apart = centre - place
+            near = np.flatnonzero(vectors @ apart <= reach * np.linalg.norm(apart) + 1e-9)
+            if not len(near):
+                continue
+            theirs, their_nodes, copies, their_part = self.read(other)
+            before = joined = np.concatenate([part, their_part + len(nodes)])
+            for i, hit in _linked(vectors[near], theirs, self.least):
+                own = near[i:i + BATCH]
+                if other == name:
+                    hit[np.arange(len(own)), own] = True
+                links[own] += hit.astype(np.float64) @ copies
+                if name < other:
+                    query, found = np.nonzero(hit)
+                    joined = join_parts(joined, own[query], found + len(nodes))
+            both = np.concatenate([nodes, their_nodes])
+            moved = np.unique(before[joined != before])
+            yield pd.DataFrame({"node": both[moved], "links": pd.array([None] * len(moved), "Int64"), "other": both[joined[moved]]})
+        yield pd.DataFrame({"node": nodes, "links": pd.array(links.astype(np.int64), "Int64"), "other": nodes[part]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -186,8 +121,9 @@ def near_duplicate_vectors(vectors: DataFrame, *, least: float = 0.93, id_col: s
     Returns per row: vec_id, n_links (other vectors linked directly),
     component_id (the smallest id reachable) and kept (whether the row has it).
     Vectors that are null, empty, zero or hold null or non-finite components, and
-    rows without a label, link with nothing. Equal vectors are searched once.
-    Each label has about sqrt(n) / 16 clusters of about 48 sqrt(n) vectors.
+    rows without a label, link with nothing. Equal vectors are compared once.
+    Each label has about sqrt(n) / 16 clusters. Where vectors spread evenly in many
+    dimensions, few clusters can be skipped and the work grows with the square of n.
     Vectors of a label must have the same length.
     """
     label_type = dict(vectors.dtypes)[label_col]
@@ -200,7 +136,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, least: float = 0.93, id_col: s
     share = F.ceil(F.sqrt("count") / 16) / F.col("count")
     order = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
     # About sqrt(n) / 16 rows of each label, and its first in any case.
-    pivots = (nodes.join(sizes, "label").withColumn("first", order).where(F.col("first") < 2 * share)
+    pivots = (nodes.join(sizes, "label").withColumn("first", order).where(F.col("first") < share)
               .select("label", "node", "unit").unionByName(nodes.groupBy("label").agg(F.min_by(F.struct("node", "unit"), order).alias("p"))
                                                            .select("label", "p.node", "p.unit")).dropDuplicates(["label", "node"])).toPandas()
     centres = {label: (_matrix(own["unit"]), own["node"].to_numpy()) for label, own in pivots.sort_values("node").groupby("label")}
@@ -209,19 +145,27 @@ def near_duplicate_vectors(vectors: DataFrame, *, least: float = 0.93, id_col: s
         for frame in frames:
             for label, own in frame.groupby("label"):
                 places, names = centres[label]
-                nearest = np.argsort(-(_matrix(own["unit"]) @ places.T), axis=1, kind="stable")[:, :OVERLAP]
-                for rank in range(nearest.shape[1]):
-                    yield own.assign(cluster=names[nearest[:, rank]], home=rank == 0)
+                yield own.assign(cluster=names[(_matrix(own["unit"]) @ places.T).argmax(1)])
 
     dealt = staged(nodes.select("label", "node", "copies", "unit").mapInPandas(
-        deal, f"label {label_type}, node long, copies long, unit array<double>, cluster long, home boolean"), "clusters")
-    lists = dealt.groupBy("label", "cluster").applyInPandas(_graph_lists, "node long, near array<long>")
-    united = staged(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "neighbours")
-    found = staged(dealt.join(united, "node").groupBy("label", "cluster").applyInPandas(
-        lambda g: _search(g, least), "node long, links long, home boolean, other long"), "found")
+        deal, f"label {label_type}, node long, copies long, unit array<double>, cluster long"), "clusters")
+    parts = dealt.groupBy("label", "cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    store = _Blocks(new_folder(vectors.sparkSession, "blocks"), least)
+    blocks = (dealt.join(parts, ["label", "cluster"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+              .groupBy("label", "cluster", "part").applyInPandas(lambda g: store.write(g), f"label {label_type}, cluster long, name string").toPandas())
+    by_label = {label: [(name, centres[label][0][np.searchsorted(centres[label][1], cluster)]) for name, cluster in zip(own["name"], own["cluster"])]
+                for label, own in blocks.groupby("label")}
+    tasks = [(label, i) for label, own in by_label.items() for i in range(len(own))]
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for label, i in (tasks[k] for k in frame["id"]):
+                yield from store.search(*by_label[label][i], by_label[label])
+
+    found = staged(vectors.sparkSession.range(0, len(tasks), 1, max(len(tasks), 1)).mapInPandas(search, "node long, links long, other long"), "found")
     parts = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    groups = (nodes.select("set_a", "set_b", "node", "copies").join(found.where("home").select("node", "links"), "node").join(parts, "node", "left")
-              .select("set_a", "set_b", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
+    groups = (nodes.select("set_a", "set_b", "node").join(found.where("links is not null").select("node", "links"), "node").join(parts, "node", "left")
+              .select("set_a", "set_b", (F.col("links") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
     columns = ["vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")]
     alone = rows.where("not usable").withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id")})
     return rows.where("usable").join(groups, ["set_a", "set_b"]).select(*columns).union(alone.select(*columns))

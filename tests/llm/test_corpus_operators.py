@@ -168,7 +168,7 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert quality.assess(odd, model).count() == len(ODD)
 
 
-def test_vector_links_reach_the_recall(spark):
+def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(9)
     centres = rng.normal(size=(30, 16))
     rows = [(i, (centres[i % 30] + rng.normal(size=16) * 0.15).tolist(), i % 2) for i in range(600)]
@@ -180,10 +180,26 @@ def test_vector_links_reach_the_recall(spark):
     near = (unit @ unit.T >= 0.93) & (label[:, None] == label)
     links = near.sum(1) - 1
     found = np.array([got[i].n_links for i in range(601)])
-    assert (found <= links).all() and found.sum() >= 0.95 * links.sum()
+    assert (found == links).all()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(601, 605))
 
 
+def test_links_of_a_group_spread_over_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(embedding_graph, "BLOCK", 300)
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(6000, 32))
+    unit[:3000] = unit[0] + rng.normal(size=(3000, 32)) * 0.2 * np.linalg.norm(unit[0]) / math.sqrt(32)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    rows = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: r for r in embedding_graph.near_duplicate_vectors(rows).collect()}
+    assert [got[i].n_links for i in range(6000)] == (near.sum(1) - 1).tolist()
+    group = np.arange(6000)
+    while (lower := np.array([group[own].min() for own in near])).tolist() != group.tolist():
+        group = lower
+    assert [got[i].component_id for i in range(6000)] == group.tolist()
+
+
 def test_chats_of_many_layouts_read_back(spark):
     mark = "\\### Assistant: </turn> ok\n####"
     rows = [(1, 1, "assistant", mark), (1, 0, "user", mark), (2, 0, "a: b", None), (2, 1, None, "é")]

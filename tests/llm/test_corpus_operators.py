@@ -64,6 +64,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_pairs_in_a_bucket_of_many_unlike_texts_are_found(spark):
+    rng = np.random.default_rng(2)
+    shared = [f"s{i}" for i in range(600)]
+    texts = []
+    for i in range(40):
+        own = shared + [f"t{i}-{j}" for j in range(200)]
+        texts += [" ".join(own), " ".join([*own, "more"])]
+    order = rng.permutation(80)
+    texts = [texts[i] for i in order]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts), percent=85, bands=2, rows=1).collect()}
+    first = {}
+    for i, own in enumerate(order // 2):
+        first.setdefault(own, i)
+    assert [got[i] for i in range(80)] == [first[own] for own in order // 2]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {0}

@@ -64,6 +64,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    shares = np.array([.3, .5, .8, .85, .9])
+    bands, rows = np.array([near_duplicates.banding(round(100 * s)) for s in shares]).T
+    assert ((1 - shares ** rows) ** bands <= 0.001).all()
+
+
 def test_pairs_in_a_bucket_of_many_unlike_texts_are_found(spark):
     rng = np.random.default_rng(2)
     shared = [f"s{i}" for i in range(600)]

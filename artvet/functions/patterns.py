@@ -62,9 +62,16 @@ AMAZON_MARKERS = (
     r'"largeImage":"([^"]+)"',
     r'(?d)prodImageCell.*src="([^"]+)"',
 )
-AMAZON_SIZE_MODIFIERS = (r"\.(_[A-Z]{2}[0-9]{3,})+_\.jpg$", ".jpg")
+# Possessive, so that a URL with thousands of modifiers needs no deep recursion.
+AMAZON_SIZE_MODIFIERS = (r"\.(_[A-Z]{2}[0-9]{3,})++_\.jpg$", ".jpg")
 URL_BASENAME = r"(?s)/([^/]+)\z"
 
+# A number in decimal notation, as JSON or as text.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+# What may precede the root element of an XML document and cannot stand inside another one.
+XML_PROLOG = r"^\x{FEFF}?(<\?xml\s[^>]*\?>)?\s*(<!DOCTYPE\s[^>\[]*(\[[^\]]*\]\s*)?>)?"
+
 # Archive item listings: files that are skipped, and classes by extension.
 LISTING_SKIP_SOURCES = ("derivative", "metadata")
 LISTING_SKIP_FORMAT = "Metadata"

@@ -11,19 +11,14 @@ from artvet.operators import responses as R
 
 
 def listing_files(responses: DataFrame) -> DataFrame:
-    """One row per kept file of each item's latest successful listing, classified by extension."""
-    item = U.group_or_null(F.col("url"), P.ARCHIVE_LISTING_URL, 1)
-    listings = (R.item_listings(responses)
-                .transform(R.latest_responses)
-                .where(F.col("status") == 200)
-                .select(item.alias("item"),
-                        R.parse_listing(R.document_text(F.col("content"))).alias("doc")))
-    files = (listings.where(F.col("doc._corrupt_record").isNull() & F.col("doc").isNotNull())
-             .select("item", F.explode("doc.file").alias("f")))
-    name, source, fmt = R.file_fields(F.col("f"))
-    return (files.select("item", name.alias("name"), source.alias("source"), fmt.alias("format"))
-            .where(R.listing_kept(F.col("name"), F.col("source"), F.col("format")))
-            .withColumn("class", R.listing_class(F.col("name"))))
+    """One row per kept file of each item's latest successful listing, classified by extension.
+
+    Documents are parsed where they are read; only their short file lists move.
+    """
+    files = F.when(F.col("status") == 200, R.listed_files(R.document_text(F.col("content"))))
+    latest = R.latest_by_url(R.item_listings(responses).select("url", "fetched_at", files.alias("files")), ["files"])
+    return (latest.select(U.group_or_null(F.col("url"), P.ARCHIVE_LISTING_URL, 1).alias("item"), F.explode("files").alias("f"))
+            .select("item", "f.*").withColumn("class", R.listing_class(F.col("name"))))
 
 
 def listing_profile(facts: DataFrame) -> DataFrame:

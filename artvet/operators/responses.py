@@ -18,10 +18,13 @@ from artvet.functions.jpeg import with_image_profile
 
 BEATPORT_SCHEMA = "results: struct<release:struct<images:map<string,struct<width:string,url:string>>>>"
 ITUNES_SCHEMA = "resultCount: string, results: array<struct<artworkUrl100:string>>"
-LISTING_SCHEMA = ("file array<struct<_name:string,_source:string,_format:string,"
-                  "name:string,source:string,format:string>>, _corrupt_record string")
-CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-           "ignoreSurroundingSpaces": "false"}
+LISTED_FILES = ("array<struct<_name:string,_source:string,_format:string,"
+                "name:string,source:string,format:string>>")
+LISTING_SCHEMA = f"files array<struct<file:{LISTED_FILES}>>, other array<string>, beside string, broken string"
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken", "wildcardColName": "other",
+               "valueTag": "beside", "ignoreSurroundingSpaces": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
 
 def document_text(content: Column) -> Column:
@@ -50,18 +53,31 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 # --- provider documents -----------------------------------------------------
 
 def _leading_number(text: Column) -> Column:
-    digits = F.regexp_extract(text, r"^([0-9]+)", 1)
-    return F.coalesce(F.when(digits != "", digits).cast("decimal(38,0)"), F.lit(0))
+    """The whole number that the text starts with; 0 without one, or if it exceeds 64 bits."""
+    return F.coalesce(F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("long"), F.lit(0))
 
 
-def parse_json_document(text: Column, schema: str) -> Column:
-    """The text as one JSON document; null if it is anything else or has text around it.
+def _json_value(text: Column, kind: str) -> tuple[Column, Column]:
+    """Whether the text is exactly one JSON value, and that value read as ``kind``.
 
-    Read as the only item of a list, a document with text after it is malformed.
+    Spark stops reading at the end of a value, so text after it goes unnoticed.
+    What stands alone is valid both as the only item of a list and as a field
+    with another one behind it; nothing that follows a value fits both.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(items) == 1, items[0])
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    followed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), f"value {kind}, end int", JSON_OPTIONS)
+    return F.coalesce((F.size(listed) == 1) & (followed["end"] == 1), F.lit(False)), followed["value"]
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any kind; false for null."""
+    return _json_value(text, "string")[0]
+
+
+def parse_json_document(text: Column, schema: str) -> Column:
+    """The text as one JSON object; null if it is anything else or has text around it."""
+    alone, value = _json_value(text, f"struct<{schema}>")
+    return F.when(alone, value)
 
 
 def beatport_widest(text: Column) -> Column:
@@ -81,7 +97,7 @@ def beatport_widest(text: Column) -> Column:
 def itunes_artwork(text: Column) -> Column:
     """struct(ok, art): ok when resultCount is above 0; art is the upsized first artwork URL."""
     doc = parse_json_document(text, ITUNES_SCHEMA)
-    count = doc["resultCount"].try_cast("double")
+    count = F.when(doc["resultCount"].rlike(P.NUMBER), doc["resultCount"].try_cast("double"))
     ok = doc.isNotNull() & (count > 0)
     art = F.get(doc["results"], 0)["artworkUrl100"]
     large = U.rewrite(art, P.ITUNES_LARGE)
@@ -126,11 +142,25 @@ def listing_class(name: Column) -> Column:
 
 
 def parse_listing(text: Column) -> Column:
-    """The listing document; null if something other than comments or instructions follows its root."""
-    parts = F.split(text, r"</files\s*>")
-    ended = F.size(parts) <= 2
-    clean = F.coalesce(F.get(parts, 1), F.lit("")).rlike(r"^(?:\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*$")
-    return F.when(ended & clean, F.from_xml(text, LISTING_SCHEMA, CORRUPT))
+    """The files that a listing document names; null if it is not one well-formed XML document.
+
+    Spark reads the first element and ignores what follows. Inside a root element
+    of its own, whose name cannot occur in the text, the whole text is read and
+    a second element or text beside the first shows. A document with another
+    root than ``files`` lists no files. Documents beyond the XML reader's limits
+    (such as thousands of nested elements) count as malformed.
+    """
+    root = F.concat(F.lit("listing-"), F.md5(text))
+    body = F.regexp_replace(text, P.XML_PROLOG, "")
+    doc = F.from_xml(F.concat(F.lit("<"), root, F.lit(">"), body, F.lit("</"), root, F.lit(">")),
+                     LISTING_SCHEMA, XML_OPTIONS)
+
+    def files_of(d: Column) -> Column:
+        listed, other = F.coalesce(d["files"], F.array()), F.coalesce(d["other"], F.array())
+        alone = d["broken"].isNull() & d["beside"].isNull() & (F.size(listed) + F.size(other) == 1)
+        return F.when(alone, F.coalesce(F.get(listed, 0)["file"], F.array().cast(LISTED_FILES)))
+
+    return F.get(F.transform(F.array(doc), files_of), 0)
 
 
 def listing_counts(text: Column) -> Column:
@@ -139,11 +169,8 @@ def listing_counts(text: Column) -> Column:
     Each file is classified once (null when skipped) and the classes are
     counted in a single pass.
     """
-    doc = parse_listing(text)
-    valid = text.isNotNull() & doc.isNotNull() & doc["_corrupt_record"].isNull()
-    files = F.coalesce(doc["file"], F.array())
-    classes = F.transform(files, lambda f: F.when(listing_kept(*file_fields(f)),
-                                                  listing_class(file_fields(f)[0])))
+    classes = F.transform(parse_listing(text), lambda f: F.when(listing_kept(*file_fields(f)),
+                                                                listing_class(file_fields(f)[0])))
     zero = F.lit(0).cast("long")
     start = F.struct(zero.alias("music"), zero.alias("images"), zero.alias("archives"),
                      zero.alias("other"))
@@ -155,9 +182,15 @@ def listing_counts(text: Column) -> Column:
                         bump("archives", "archive"), bump("other", "other"))
 
     counts = F.aggregate(classes, start, add)
-    return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"),
-                    *[F.when(valid, counts[c]).otherwise(zero).alias(c)
-                      for c in ("music", "images", "archives", "other")])
+    return F.struct(counts.isNotNull().alias("valid"),
+                    *[F.coalesce(counts[c], zero).alias(c) for c in ("music", "images", "archives", "other")])
+
+
+def listed_files(text: Column) -> Column:
+    """array of struct(name, source, format) of the files that a listing keeps; null if it is malformed."""
+    named = F.transform(parse_listing(text), lambda f: F.struct(*[c.alias(n) for c, n in zip(
+        file_fields(f), ("name", "source", "format"))]))
+    return F.filter(named, lambda f: listing_kept(f["name"], f["source"], f["format"]))
 
 
 # --- per-fetch facts --------------------------------------------------------

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from artvet.functions import patterns as P
+from artvet.session import checkpoint_dir
 
 FIELDS = ["mbid", "url", "types", "comment", "rel"]
 
@@ -32,16 +33,30 @@ def manifest_read(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line_no, line) from headerless TSV text files.
+    """(file, line_no, line) from headerless TSV text files of any size.
 
-    Each file is read whole so that its lines can be numbered in file order;
-    large manifests should therefore come as many files.
+    Only a line feed ends a line. Large files are read in splits: each line is
+    numbered within its split, and the lines of earlier splits are added. The
+    checkpoint freezes these numbers, since a later reading could be split in
+    another way. There is one count per split, so the counts are a tiny share
+    of the text and are broadcast.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    checkpoint_dir(spark)
+    split = ["file", "_start"]
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+             .checkpoint(eager=True))
+    counts = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*split, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return (lines.join(F.broadcast(offsets), split)
+            .select("file", (F.col("_id") + F.col("_offset")).alias("line_no"), "line"))
+
+
+def import_manifest_files(spark: SparkSession, path: str) -> DataFrame:
+    """The manifest rows of TSV text files: file, line_no and the five fields, blank lines left out."""
+    return manifest_read(read_tsv_lines(spark, path))
 
 
 def manifest_lines(rows: DataFrame, extra: Column | None = None,

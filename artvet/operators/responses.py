@@ -214,6 +214,28 @@ def item_listings(responses: DataFrame) -> DataFrame:
     return responses.where(url.startswith(P.ARCHIVE_DOWNLOADS) & url.rlike(P.ARCHIVE_LISTING_URL))
 
 
+def job_documents(responses: DataFrame) -> DataFrame:
+    """The fetches of all documents that the jobs read: provider documents and archive listings."""
+    return provider_documents(responses).union(item_listings(responses))
+
+
+def document_problem(url: Column, content: Column) -> Column:
+    """What makes a fetched document useless to the jobs, or null: 'empty', 'malformed' or 'no_image'."""
+    text = document_text(content)
+    listing, store = url.rlike(P.ARCHIVE_LISTING_URL), url.startswith(P.BEATPORT_API_PREFIX)
+    lookup = url.startswith(P.ITUNES_LOOKUP_PREFIX)
+    files = listed_files(text)
+    widest = beatport_widest(text)["url"]
+    named = (F.when(listing, F.exists(files, lambda f: listing_class(f["name"]) == "image"))
+             .when(store, widest != P.PLACEHOLDER_RENDITION_URL)
+             .when(lookup, itunes_artwork(text)["art"].isNotNull())
+             .when(url.rlike(P.ROUTE_MAGNATUNE), magnatune_image(text) != url)
+             .otherwise(amazon_image(text) != url))
+    return (F.when(F.coalesce(F.length(content), F.lit(0)) == 0, "empty")
+            .when(listing & files.isNull() | (store | lookup) & ~is_json(text), "malformed")
+            .when(~F.coalesce(named, F.lit(False)), "no_image"))
+
+
 def response_facts(responses: DataFrame, parts: tuple[str, ...] = tuple(PARTS)) -> DataFrame:
     """Per fetch: the requested facts (image profile, provider documents, listing counts).
 

@@ -21,6 +21,7 @@ from artvet.plans import decide as D
 from artvet.plans import outbox as O
 from artvet.plans.checks import assert_catalog_valid
 from artvet.operators.ordering import ordered_positions
+from artvet.plans.reports import other_releases
 from artvet.plans.selections import all_candidates
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
 
@@ -273,6 +274,30 @@ def artwork_campaign(inputs: Inputs, max_accepted: int = D.P.DEFAULT_MAX, out_ba
     return reduce(DataFrame.unionByName, edits)
 
 
+def campaign_review(inputs: Inputs, max_accepted: int = D.P.DEFAULT_MAX, out_base: str | None = None,
+                    run_id: int = 0) -> DataFrame:
+    """A campaign's edits, with those held back whose image the links of other releases lead to as well.
+
+    With ``out_base`` each job's outputs are written for ``run_id``: held rows are
+    logged as 'held', give neither submission nor link removal and go to ``held``
+    for a person to decide. They free no budget.
+    """
+    steps = list(campaign_decided(inputs, max_accepted))
+    edits = reduce(DataFrame.unionByName, [
+        decided.where(F.col("reason") == "accepted").select("job", "position", "mbid", "image_url", "md5") for _, decided in steps])
+    reviewed = (other_releases(edits, inputs.catalog, inputs.vetting_facts(True))
+                .select("job", "position", "mbid", "image_url", "md5", "other_releases", (F.col("other_releases") > 0).alias("held"))
+                .checkpoint(eager=True))
+    if out_base:
+        for spec, decided in steps:
+            held = reviewed.where(F.col("held") & (F.col("job") == spec.name))
+            reason = F.when(F.col("held"), "held").otherwise(F.col("reason"))
+            write_job(out_base, spec, run_id, decided.join(held.select("position", "held"), "position", "left")
+                      .withColumn("reason", reason).drop("held"))
+            O.write_partitioned(held.drop("job", "held"), f"{out_base.rstrip('/')}/held", spec.name, run_id)
+    return reviewed
+
+
 def run_manifest_job(inputs: Inputs, out_base: str, run_id: int, params: D.Params = D.Params(),
                      note: str = "", remove_note: str = "", job: str = "job_manifest",
                      earlier: DataFrame | None = None) -> DataFrame:

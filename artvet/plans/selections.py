@@ -86,29 +86,25 @@ def _by_selection(values: dict[str, Column | bool], default: bool | None = False
     return out if default is None else out.otherwise(F.lit(default))
 
 
-def _degrees(cat: Catalog, kinds: DataFrame):
-    """Per-release and per-URL link counts over the whole link table.
-
-    Cover counts include only links whose URL row exists; only cover links
-    (one release per URL, never the hub licence URLs) are joined with the
-    URL table for that check. Both count tables are unions aggregated with
-    partial aggregation, so a URL linked from a large share of all rows
-    collapses map-side instead of loading one task.
+def _degrees(cat: Catalog, kinds: DataFrame, rule: str) -> tuple[DataFrame, DataFrame]:
+    """Links per release and per URL over the whole link table, as an exclusivity rule counts them.
+
+    Cover links count for both, if their URL row exists; only they (one release
+    per URL, never the hub licence URLs) are joined with the URL table. The
+    store rule counts a release's links of any type but licence, and a URL's
+    links of every type. A URL linked from a large share of all rows collapses
+    in the partial aggregation instead of loading one task.
     """
     typed = (cat.l_release_url.select("link", "entity0", "entity1")
              .join(kinds, F.col("link") == F.col("link_id_of_kind"), "left"))
-    urls = cat.url.select(F.col("id").alias("_uid"))
-    cover = (typed.where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
-             .join(urls, F.col("entity1") == F.col("_uid"), "left_semi"))
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    store = typed.where(F.col("link_type").isNotNull() & (F.col("link_type") != F.lit(P.LICENSE)))
-    rel = (cover.select(F.col("entity0").alias("_rid"), one.alias("_c"), zero.alias("_s"))
-           .unionByName(store.select(F.col("entity0").alias("_rid"), zero.alias("_c"), one.alias("_s")))
-           .groupBy("_rid").agg(F.sum("_c").alias("_rel_cover"), F.sum("_s").alias("_rel_store")))
-    url = (cover.select(F.col("entity1").alias("_xid"), one.alias("_c"), zero.alias("_a"))
-           .unionByName(typed.select(F.col("entity1").alias("_xid"), zero.alias("_c"), one.alias("_a")))
-           .groupBy("_xid").agg(F.sum("_c").alias("_url_cover"), F.sum("_a").alias("_url_all")))
-    return rel, url
+    if rule == COVER:
+        urls = cat.url.select(F.col("id").alias("_uid"))
+        of_release = of_url = (typed.where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
+                               .join(urls, F.col("entity1") == F.col("_uid"), "left_semi"))
+    else:
+        of_release, of_url = typed.where(F.col("link_type") != F.lit(P.LICENSE)), cat.l_release_url
+    return tuple(links.groupBy(F.col(end).alias(f"_{rule}_{end}")).agg(F.count(F.lit(1)).alias(f"_{rule}_{end}_links"))
+                 for links, end in ((of_release, "entity0"), (of_url, "entity1")))
 
 
 def selection_rows(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFrame:
@@ -145,20 +141,15 @@ def selection_rows(cat: Catalog, names: tuple[str, ...] | None = None) -> DataFr
         else F.col("link_type").isin(*s.link_types) for s in sels})
     rows = edges.withColumn("matched", F.coalesce(type_ok, F.lit(False))).where("matched")
 
-    rel_deg, url_deg = _degrees(cat, kinds)
-    rows = (rows.join(rel_deg, F.col("entity0") == F.col("_rid"), "left").drop("_rid")
-            .join(url_deg, F.col("entity1") == F.col("_xid"), "left").drop("_xid"))
-
-    def at_most_one(c):
-        return F.coalesce(F.col(c), F.lit(0)) <= 1
-
-    exclusive = _by_selection({
-        s.name: (at_most_one("_rel_cover") & at_most_one("_url_cover")) if s.exclusivity == COVER
-        else (at_most_one("_rel_store") & at_most_one("_url_all")) for s in sels})
+    alone = {}
+    for rule in sorted({s.exclusivity for s in sels}):
+        for end, links in zip(("entity0", "entity1"), _degrees(cat, kinds, rule)):
+            key = f"_{rule}_{end}"
+            rows = rows.join(links, F.col(end) == F.col(key), "left").drop(key)
+            alone[rule] = (F.coalesce(f"{key}_links", F.lit(0)) <= 1) & alone.get(rule, F.lit(True))
     settled = F.col("edits_pending") == 0
     rows = (rows.withColumn("settled", settled)
-            .withColumn("exclusive", settled & exclusive)
-            .drop("_rel_cover", "_rel_store", "_url_cover", "_url_all"))
+            .withColumn("exclusive", settled & _by_selection({s.name: alone[s.exclusivity] for s in sels})))
 
     ok = F.col("exclusive")
     if any(s.missing_art_flag for s in sels):
@@ -284,16 +275,21 @@ def jamendo_catalog_match(cat: Catalog) -> DataFrame:
                     F.coalesce("_hit", F.lit(False)).alias("matched")))
 
 
-def archive_companion_match(cat: Catalog) -> DataFrame:
-    """Each archive cover link's item page, listing URL and whether a companion link exists."""
+def archive_cover_links(cat: Catalog) -> DataFrame:
+    """Each cover link to an archive item's image: link_id, release_id, the item's page and its listing URL."""
     urls = cat.url.where(F.col("url").rlike(P.URL_ARCHIVE_ITEM)).select(
         F.col("id").alias("_uid"), "url")
     kinds = LK.link_kinds(cat).where(F.col("link_type") == F.lit(P.COVER_ART_LINK))
-    links = (cat.l_release_url.join(urls, F.col("entity1") == F.col("_uid"))
-             .join(kinds, F.col("link") == F.col("link_id_of_kind"))
-             .select(F.col("id").alias("link_id"), F.col("entity0").alias("release_id"),
-                     U.archive_details_url(F.col("url")).alias("details_url"),
-                     U.archive_listing_url(F.col("url")).alias("listing_url")))
+    return (cat.l_release_url.join(urls, F.col("entity1") == F.col("_uid"))
+            .join(kinds, F.col("link") == F.col("link_id_of_kind"))
+            .select(F.col("id").alias("link_id"), F.col("entity0").alias("release_id"),
+                    U.archive_details_url(F.col("url")).alias("details_url"),
+                    U.archive_listing_url(F.col("url")).alias("listing_url")))
+
+
+def archive_companion_match(cat: Catalog) -> DataFrame:
+    """Each archive cover link's item page, listing URL and whether a companion link exists."""
+    links = archive_cover_links(cat)
     pages = _companion_pages(cat).distinct()
     hits = (links.join(pages, (F.col("release_id") == F.col("_crel"))
                        & (F.col("details_url") == F.col("_cpage")), "left_semi")

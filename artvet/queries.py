@@ -8,8 +8,6 @@ in :mod:`artvet.plans.jobs`.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +24,14 @@ from artvet.operators.responses import (item_listings, latest_facts, latest_resp
 from artvet.plans import checks as CK
 from artvet.plans import fetch as FQ
 from artvet.plans import decide as D
+from artvet.plans import documents as DC
 from artvet.plans import jobs as J
 from artvet.plans import outbox as O
+from artvet.plans import repair as RP
 from artvet.plans import reports as R
 from artvet.plans import selections as S
-from artvet.session import checkpoint_dir
 from artvet.sources.catalog import Catalog, read_existing_art, read_manifest_lines, read_responses
+from artvet.staging import new_folder
 from artvet.streaming import streams as ST
 
 DEFAULT_NOTE = ("Cover image from {$url} ({$local}, {$identify_output}); the release had no "
@@ -389,6 +389,26 @@ def manifest_validate(spark, base):
     return R.checked_manifest(read_manifest_lines(spark, base), _cat(spark, base)).drop("line")
 
 
+def manifest_repair(spark, base):
+    """The manifest's rows with mistakes corrected where the catalogue leaves no doubt, and their remaining problems."""
+    return RP.repaired_manifest(read_manifest_lines(spark, base), _cat(spark, base)).drop("line")
+
+
+def document_check(spark, base):
+    """Every document that links lead to: whether the jobs can use it, and how many releases wait on it."""
+    return DC.checked_documents(_cat(spark, base), read_responses(spark, base))
+
+
+def linked_release_groups(spark, base):
+    """Groups of releases that share linked URLs, directly or through one another."""
+    return R.linked_release_groups(_cat(spark, base))
+
+
+def campaign_review(spark, base):
+    """The campaign's edits, with those held back whose image other releases lead to as well."""
+    return J.campaign_review(_inputs(spark, base))
+
+
 def _job(name):
     def run(spark, base, max_accepted: int = P.DEFAULT_MAX):
         return J.catalog_job(_inputs(spark, base), name, max_accepted)
@@ -413,8 +433,8 @@ job_amazon = _job("job_amazon")
 # --- streams ----------------------------------------------------------------------------
 
 def _stream_state(spark: SparkSession, kind: str) -> str:
-    """A fresh state folder for one run of a stream, under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{kind}-{uuid.uuid4().hex}"
+    """A fresh state folder for one run of a stream; it goes when the application ends."""
+    return new_folder(spark, f"{kind}-stream")
 
 
 def manifest_stream_decisions(spark, base):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from artvet.llm import byte_bpe, decontaminate, near_duplicates, quality, secret_scan
 from artvet.llm.id_filter import without_ids
 from artvet.llm.queries import VOCABULARY
-from artvet.llm.staging import staged
+from artvet.staging import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

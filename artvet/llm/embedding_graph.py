@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from artvet.llm.components import connected_components
+from artvet.operators.components import connected_components
 from artvet.llm.shared_arrays import map_array, write_array
-from artvet.llm.staging import new_folder, staged
+from artvet.staging import new_folder, staged
 
 BLOCK = 4096
 """About how many vectors a block holds at most."""

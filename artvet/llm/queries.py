@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from artvet.llm import byte_bpe, decontaminate, embedding_graph, language_id, near_duplicates, ngram_model, quality, secret_scan, sharding
+from artvet.llm import (byte_bpe, decontaminate, embedding_graph, language_id, near_duplicates, ngram_model, packing, quality, ranked_search,
+                        secret_scan, sharding)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +82,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings of a label at a cosine of 0.93."""
     return embedding_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens, with a checksum of its ids.
+
+    The tokenizer lies in the folder that TOKENIZER_DIR names.
+    """
+    pieces = packing.pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

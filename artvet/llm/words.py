@@ -102,13 +102,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
-    """The words of the texts that lie in ``data`` at ``offsets``; with ``fold``, A-Z count as a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of the texts that lie in ``data`` at ``offsets``; with ``fold``, A-Z count as a-z.
+
+    ``gaps`` says of each byte value whether it parts words.
+    """
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

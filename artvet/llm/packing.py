@@ -27,22 +27,32 @@ from artvet.staging import new_folder
 OPEN, WINDOW = 1024, 2048
 """How many sequences are open at once, and how many pieces wait to be placed by size."""
 
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 """A task forgets the words it has tokenized when they are more than this."""
 
+KINDS = np.zeros(256, np.uint8)
+"""ASCII marks, digits and letters, between which words are tokenized apart; apostrophes and other characters join any."""
+KINDS[0x21:0x7F] = 1
+KINDS[0x30:0x3A] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 3
+KINDS[0x27] = 0
+
 SCHEMA = "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that each word's ids are looked up once and then copied."""
+    """A tokenizer that drops white space and parts letters, digits and marks.
+
+    Each such run is tokenized once; its ids are then copied wherever it occurs.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        apart, joined = self._ids(["a", "b", " a \n b"])[:2], self._ids([" a \n b"])[0]
-        if sum(apart, []) != joined:
-            raise ValueError(f"{path} keeps white space; words cannot be tokenized one by one")
+        runs = ["Ab", "12", "(", "cd", ").", "e"]
+        if any(self._ids([gap.join(runs)])[0] != sum(self._ids(runs), []) for gap in ("", " \n ")):
+            raise ValueError(f"{path} joins words with white space or marks; they cannot be tokenized one by one")
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -63,7 +73,7 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts that lie in ``data`` at ``offsets``, and where each text's begin and end."""
-        words = split_words(data, offsets, fold=False)
+        words = split_words(data, offsets, fold=False, kinds=KINDS)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) > KNOWN_WORDS:
             self._forget()

@@ -102,10 +102,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, gaps: np.ndarray = _SPACE) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, gaps: np.ndarray = _SPACE,
+                kinds: np.ndarray | None = None) -> Words:
     """The words of the texts that lie in ``data`` at ``offsets``; with ``fold``, A-Z count as a-z.
 
-    ``gaps`` says of each byte value whether it parts words.
+    ``gaps`` says of each byte value whether it parts words. With ``kinds``, a word
+    also ends between two bytes of different kinds, unless one of them is of kind 0.
     """
     n = len(data)
     if not n:
@@ -115,6 +117,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, gaps:
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    if kinds is not None:
+        kind = kinds[data]
+        turn = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & inside[1:] & inside[:-1]
+        first[1:] |= turn
+        last[:-1] |= turn
     filled = offsets[:-1][np.diff(offsets) > 0]
     first[filled] = inside[filled]
     last[filled[1:] - 1] = inside[filled[1:] - 1]

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TURN_END = "</turn>\n"
 TRAINED_ROLE = "assistant"
@@ -21,23 +22,23 @@ _TURNS = "array<struct<role: string, text: string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """The field paths of one kind of record, and its turns as an expression over the parsed record."""
+    """The field paths of one kind of record, and its turns, given a function that reads a field as a type."""
 
     paths: str
-    turns: Callable[[Column], Column]
+    turns: Callable[[Callable[[str, str], Column]], Column]
 
 
-def _listed(path: str, role: str, text: str) -> Callable[[Column], Column]:
-    def turns(record: Column) -> Column:
-        items = F.try_variant_get(record, path, f"array<struct<{role}: string, {text}: string>>")
+def _listed(name: str, role: str, text: str) -> Callable[[Callable[[str, str], Column]], Column]:
+    def turns(read: Callable[[str, str], Column]) -> Column:
+        items = read(name, f"array<struct<{role}: string, {text}: string>>")
         return F.transform(items, lambda t: _turn(_role_name(t[role]), t[text]))
     return turns
 
 
-def _pair(asked: tuple[str, ...], answered: str) -> Callable[[Column], Column]:
-    def turns(record: Column) -> Column:
-        parts = F.filter(F.array(*(F.try_variant_get(record, f"$.{name}", "string") for name in asked)), lambda p: p != "")
-        return F.array(_turn(F.lit("user"), F.array_join(parts, "\n")), _turn(F.lit(TRAINED_ROLE), F.try_variant_get(record, f"$.{answered}", "string")))
+def _pair(asked: tuple[str, ...], answered: str) -> Callable[[Callable[[str, str], Column]], Column]:
+    def turns(read: Callable[[str, str], Column]) -> Column:
+        parts = F.filter(F.array(*(read(name, "string") for name in asked)), lambda p: p != "")
+        return F.array(_turn(F.lit("user"), F.array_join(parts, "\n")), _turn(F.lit(TRAINED_ROLE), read(answered, "string")))
     return turns
 
 
@@ -50,9 +51,9 @@ def _role_name(role: Column) -> Column:
 
 
 LAYOUTS = (
-    Layout("turns[role text]", _listed("$.turns", "role", "text")),
-    Layout("messages[content role]", _listed("$.messages", "role", "content")),
-    Layout("conversations[from value]", _listed("$.conversations", "from", "value")),
+    Layout("turns[role text]", _listed("turns", "role", "text")),
+    Layout("messages[content role]", _listed("messages", "role", "content")),
+    Layout("conversations[from value]", _listed("conversations", "from", "value")),
     Layout("input instruction output", _pair(("instruction", "input"), "output")),
     Layout("instruction output", _pair(("instruction",), "output")),
     Layout("prompt response", _pair(("prompt",), "response")),
@@ -69,17 +70,34 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(schema, r": [A-Z]+(\([0-9, ]*\))?", ""), ", ", " ")
 
 
+def type_paths(kind: T.DataType) -> str:
+    """The nested field names of a column's type in the notation of ``Layout.paths``."""
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return f"[{type_paths(kind.elementType)}]"
+    fields = sorted(kind.fields, key=lambda f: f.name) if isinstance(kind, T.StructType) else []
+    return " ".join(f.name + type_paths(f.dataType) for f in fields)
+
+
 def canonical_turns(records: DataFrame, *, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """``records`` (JSON texts) with ``fingerprint`` and ``turns``, a list of (role, text).
+    """``records`` with ``fingerprint`` and ``turns``, a list of (role, text).
 
-    Records that are null, not JSON or of no declared layout get null turns.
-    Null roles and texts become empty.
+    Records are JSON texts, whose layouts may differ from row to row, or a struct
+    column, whose type has one. Records that are null, not JSON or of no declared
+    layout get null turns, and so do JSON records with a string of over 20 million
+    characters; struct columns have no such limit. Null roles and texts become empty.
     """
-    parsed = F.try_parse_json(record_col)
-    print_of = F.xxhash64(field_paths(parsed))
+    kind = records.schema[record_col].dataType
+    if isinstance(kind, T.StructType):
+        print_of = F.when(F.col(record_col).isNotNull(), F.xxhash64(F.lit(type_paths(kind))))
+        layouts = tuple(layout for layout in layouts if layout.paths == type_paths(kind))
+        read = lambda name, _: F.col(record_col)[name]
+    else:
+        parsed = F.try_parse_json(record_col)
+        print_of = F.xxhash64(field_paths(parsed))
+        read = lambda name, wanted: F.try_variant_get(parsed, f"$.{name}", wanted)
     turns = F.lit(None).cast(_TURNS)
     for layout in layouts:
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.paths)), layout.turns(parsed)).otherwise(turns)
+        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.paths)), layout.turns(read)).otherwise(turns)
     return records.withColumn("fingerprint", print_of).withColumn("turns", turns)
 
 
@@ -120,7 +138,7 @@ def format_turns(chats: DataFrame, *, turns_col: str = "turns") -> DataFrame:
 def read_turns(formatted: Column) -> Column:
     """The (role, text) list that ``format_turns`` wrote."""
     parts = F.filter(F.split(formatted, TURN_END), lambda p: p != "")
-    head = lambda part: F.regexp_extract(part, r"(?s)^### ((?:[^\\:]|\\.)*): ", 0)
+    head = lambda part: F.regexp_extract(part, r"(?s)^### (?:[^\\:]++|\\.)*+: ", 0)
     return F.transform(parts, lambda p: F.struct(
         _unescape(F.substring(head(p), F.lit(5), F.length(head(p)) - 6)).alias("role"),
         _unescape(F.substring(p, F.length(head(p)) + 1, F.length(p))).alias("text")))
@@ -132,13 +150,13 @@ def trained_text(formatted: Column, spans: Column) -> Column:
 
 
 def gather_records(turns: DataFrame) -> DataFrame:
-    """(conv_id, record): one JSON record per conversation of a table with a row per turn.
+    """(conv_id, record): one record per conversation of a table with a row per turn.
 
     Turns stand by number, then role and text where rows repeat a number; all
     rows count. A conversation is one value and must fit a task.
     """
     rows = F.array_sort(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
-    return turns.groupBy("conv_id").agg(F.to_json(F.struct(F.transform(rows, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))).alias("record"))
+    return turns.groupBy("conv_id").agg(F.struct(F.transform(rows, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns")).alias("record"))
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:

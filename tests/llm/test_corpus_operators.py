@@ -235,6 +235,39 @@ def test_chats_of_many_layouts_read_back(spark):
     assert turns == [[("user", "q"), ("assistant", "r")]] * 4 + [None, None]
 
 
+def test_very_long_texts_and_roles_read_back(spark):
+    table = spark.createDataFrame([(1, 0, 1, 20_000), (2, 0, 21_000_000, 1)], "conv_id long, turn long, text_size int, role_size int")
+    chats = table.select("conv_id", "turn", F.expr("repeat('r:', role_size)").alias("role"), F.expr("repeat('x', text_size)").alias("text"))
+    got = {r.conv_id: r for r in chat_format.formatted_chats(chats).collect()}
+    for conv_id, text, role in ((1, 1, 20_000), (2, 21_000_000, 1)):
+        assert got[conv_id].turns_sha256 == hashlib.sha256(f"{'r:' * role}\n{'x' * text}\n".encode()).hexdigest()
+
+
+def test_struct_records_have_the_layout_of_their_type(spark):
+    rows = spark.sql("SELECT named_struct('response', 'r', 'prompt', 'q') AS record UNION ALL SELECT NULL")
+    assert [r.turns for r in chat_format.canonical_turns(rows).collect()] == [[("user", "q"), ("assistant", "r")], None]
+    assert chat_format.canonical_turns(spark.sql("SELECT named_struct('other', 1) AS record")).first().turns is None
+
+
+def test_unlike_texts_with_a_common_passage_cost_few_pairs(spark, monkeypatch):
+    counts, confirm = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: counts.append(pairs.count()) or confirm(pairs, *rest))
+    spent = []
+    for n in (100, 200, 400):
+        shared = " ".join(f"s{i}" for i in range(300))
+        texts = [f"{shared} " + " ".join(f"{i // 2 * 2 if j else i}-{j}" for j in range(100)) for i in range(n)]
+        counts.clear()
+        groups = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+        assert all(r.component_id == r.doc_id // 2 * 2 for r in groups)
+        spent.append(sum(counts))
+    assert spent[2] <= 8 * spent[0]
+
+
+def test_a_threshold_of_100_links_equal_sets_alone(spark):
+    texts = ["a b c d e f g", "A b c d e f g", "a b c d e f h"]
+    assert [r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts), percent=100).orderBy("doc_id").collect()] == [0, 0, 2]
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -59,6 +59,11 @@ class BytePairs:
         self.matches.make_automaton()
         self.memo: dict[int, tuple[int, ...]] = {}
 
+    def forget(self) -> None:
+        """Drops what was remembered of pieces and pairs."""
+        self.memo.clear()
+        self.fits.clear()
+
     def _merge_below(self, token: bytes, limit: int) -> list[int]:
         """The tokens that merging by ranks below ``limit`` leaves of ``token``."""
         parts = [self.ranks[token[i:i + 1]] for i in range(len(token))]
@@ -134,9 +139,8 @@ class BytePairs:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        for memory in (self.memo, self.fits):
-            if len(memory) > MEMO_ENTRIES:
-                memory.clear()
+        if max(len(self.memo), len(self.fits)) > MEMO_ENTRIES:
+            self.forget()
         raw, memo, known = data.tobytes(), self.memo, []
         for key, start, end in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
             tokens = memo.get(key)
@@ -213,12 +217,17 @@ def _token_bytes(path: str) -> dict[int, bytes]:
 def _encoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
     """The batches with ``token_ids`` in place of their first column, the texts."""
     encoder = _encoder(ranks_path)
-    for batch in batches:
-        for first, data, offsets in text_chunks(batch.column(0)):
-            ids, begins = encoder.encode_texts(data, offsets)
-            lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([*(c.slice(first, len(lists)) for c in batch.columns[1:]), lists],
-                                             names=[*batch.schema.names[1:], "token_ids"])
+    try:
+        for batch in batches:
+            for first, data, offsets in text_chunks(batch.column(0)):
+                ids, begins = encoder.encode_texts(data, offsets)
+                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(c.slice(first, len(lists)) for c in batch.columns[1:]), lists],
+                                                 names=[*batch.schema.names[1:], "token_ids"])
+    finally:
+        # The worker lives on for tasks of other stages, which need the memory.
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str, at: int) -> Iterator[pa.RecordBatch]:

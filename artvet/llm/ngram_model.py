@@ -1,28 +1,34 @@
-"""Perplexity of texts under an interpolated modified Kneser-Ney bigram model.
+"""Perplexity of texts under an interpolated modified Kneser-Ney trigram model.
 
-Words and word pairs are counted in Spark: each task sums its own counts and
-sends them, packed, to the shard of the key space they belong to. Each shard
-writes one sorted array of 64-bit keys with counts beside it. Scoring tasks map
+Words, word pairs and triples are counted in Spark: each task sums its own counts
+and sends them, packed, to the shard of the key space they belong to. Each shard
+writes one sorted array of 64-bit keys with values beside it. Scoring tasks map
 these arrays into memory and look up whole chunks of text at once.
+
+A word's number is its place among all words, a pair's its place among all pairs.
+Triples are keyed by the number of their first two words and that of the third,
+so all that follows a pair lies together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from artvet.llm.shared_arrays import SortedKeys, key_shard, map_array, pack, unpack, write_array
+from artvet.llm.shared_arrays import SortedKeys, from_planes, map_array, planes, shard_cuts, write_array
 from artvet.staging import new_folder
 from artvet.llm.words import mix, split_words, text_chunks
 
 END = np.uint64(0x5851F42D4C957F2D)
-"""The key of the mark that ends every text; it also stands before the first word."""
+"""The key of the mark that ends every text; two of them also stand before the first word."""
 
 HELD_KEYS = 3_000_000
 """Distinct keys that a counting task holds before it sends them on."""
@@ -43,28 +49,30 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def _count(batches: Iterator[pa.RecordBatch], shards: int, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Packed (shard, keys, counts) rows of what ``keys_of`` gives for each chunk of texts."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _sent(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Packed (shard, keys, counts) rows of sorted keys whose shards begin at ``cuts``."""
+    rows = [(i, planes(np.diff(keys[a:b], prepend=np.uint64(0))), planes(counts[a:b].astype(np.int64)))
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                         names=["shard", "keys", "counts"])
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        if held:
-            keys, counts = _summed(*map(np.concatenate, zip(*held)))
-            held.clear()
-            cuts = np.searchsorted(key_shard(keys, shards), np.arange(shards + 1))
-            rows = [(i, pack(keys[a:b]), counts[a:b].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
-                    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                             names=["shard", "keys", "counts"])
 
+def _count(batches: Iterator[pa.RecordBatch], cuts_of: Callable[[np.ndarray], np.ndarray],
+           keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Packed rows of the counted keys that ``keys_of`` gives for each chunk of texts."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for _, data, offsets in text_chunks(batch.column(0)):
             held.append(np.unique(keys_of(data, offsets), return_counts=True))
             if sum(len(k) for k, _ in held) > HELD_KEYS:
                 held[:] = [_summed(*map(np.concatenate, zip(*held)))]
                 if len(held[0][0]) > HELD_KEYS // 2:
-                    yield from flush()
-    yield from flush()
+                    yield from _sent(*held[0], cuts_of(held[0][0]))
+                    held.clear()
+    if held:
+        keys, counts = _summed(*map(np.concatenate, zip(*held)))
+        yield from _sent(keys, counts, cuts_of(keys))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,7 +81,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     for batch in batches:
         for i, keys, counts in zip(*batch.to_pydict().values()):
             shard = i
-            held.append((unpack(keys, np.uint64), np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)))
+            held.append((np.cumsum(from_planes(keys, np.uint64), dtype=np.uint64), from_planes(counts, np.int64)))
             if len(held) >= 16:
                 held = [_summed(*map(np.concatenate, zip(*held)))]
     if held:
@@ -89,53 +97,91 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """A trained model: its folder, shards, and the sizes and discounts that all texts share."""
+class TrigramModel:
+    """A trained model: its folder, sizes, and the discounts that all texts share.
+
+    ``pair_offsets`` holds the number of the first pair of each shard, and the number of all.
+    """
 
     folder: str
-    shards: int
     tokens: int
     words: int
-    pairs: int
+    pair_offsets: tuple[int, ...]
+    endings: int  # distinct pairs of a word and the one before it
+    triple_discounts: tuple[float, ...]
     pair_discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
     spare: float  # the share of continuation counts that goes to all words alike
 
 
+def _triple_bounds(pair_offsets: tuple[int, ...], words: int) -> np.ndarray:
+    """The first triple key of each shard, and the end of the last."""
+    return np.array(pair_offsets, np.uint64) * np.uint64(words)
+
+
 class _Tables:
-    def __init__(self, folder: str, shards: int, full: bool) -> None:
+    """The sorted arrays of a model or of the part of it that is written so far."""
+
+    def __init__(self, folder: str, shards: int) -> None:
+        self.folder, self.shards = folder, shards
         self.words = SortedKeys(folder, "words", shards)
-        if full:
-            join = lambda name, dtype: [map_array(folder, f"{name}-{i}", dtype) for i in range(shards)]
-            self.word_counts, self.contexts = join("word_counts", np.int64), join("contexts", np.int64)
-            self.pairs, self.pair_counts = SortedKeys(folder, "pairs", shards), join("pair_counts", np.uint32)
-
-    def take(self, parts: list[np.ndarray], keys: SortedKeys, at: np.ndarray, width: int = 1) -> np.ndarray:
-        """Values beside the keys at ascending positions ``at``; zeros where it is -1."""
-        out = np.zeros((len(at), width), np.int64)
-        cuts = np.searchsorted(at, keys.offsets)
-        for i, part in enumerate(parts):
-            if cuts[i + 1] > cuts[i]:
-                out[cuts[i]:cuts[i + 1]] = part.reshape(-1, width)[at[cuts[i]:cuts[i + 1]] - keys.offsets[i]]
-        return out
+
+    @cached_property
+    def pairs(self) -> SortedKeys:
+        return SortedKeys(self.folder, "pairs", self.shards)
+
+    def beside(self, name: str, dtype: type) -> list[np.ndarray]:
+        return [map_array(self.folder, f"{name}-{i}", dtype) for i in range(self.shards)]
 
     def ids(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct ids of ``keys`` (-1: unknown), and which of them each key has."""
+        """Distinct numbers of ``keys`` (-1: unknown), and which of them each key has."""
         distinct, which = np.unique(keys, return_inverse=True)
         return self.words.find(distinct), which
 
 
+class _ScoringTables(_Tables):
+    def __init__(self, model: TrigramModel) -> None:
+        super().__init__(model.folder, len(model.pair_offsets) - 1)
+        self.word_counts, self.contexts = self.beside("word_counts", np.int64), self.beside("contexts", np.int64)
+        self.lefts, self.followed = self.beside("lefts", np.uint32), self.beside("followed", np.float32)
+        self.triples = SortedKeys(self.folder, "triples", self.shards, _triple_bounds(model.pair_offsets, model.words))
+        self.triple_counts = self.beside("triple_counts", np.float32)
+
+
+def _take(parts: list[np.ndarray], keys: SortedKeys, at: np.ndarray, width: int = 1) -> np.ndarray:
+    """Rows of values beside the keys at positions ``at``, which ascend apart from -1; that has zeros."""
+    out = np.zeros((len(at), width), parts[0].dtype if parts else np.int64)
+    met = np.flatnonzero(at >= 0)
+    cuts = np.searchsorted(at[met], keys.offsets)
+    for i, part in enumerate(parts):
+        if cuts[i + 1] > cuts[i]:
+            own = met[cuts[i]:cuts[i + 1]]
+            out[own] = part.reshape(-1, width)[at[own] - keys.offsets[i]]
+    return out
+
+
 @lru_cache(maxsize=2)
-def _tables(folder: str, shards: int, full: bool) -> _Tables:
-    return _Tables(folder, shards, full)
+def _tables(folder: str, shards: int) -> _Tables:
+    return _Tables(folder, shards)
+
 
+@lru_cache(maxsize=1)
+def _scoring_tables(model: TrigramModel) -> _ScoringTables:
+    return _ScoringTables(model)
 
-def _pair_keys(ids: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarray:
-    """A spread 64-bit key of each (previous id, id); the end mark stands before each text."""
-    previous = np.empty_like(ids)
-    previous[1:] = ids[:-1]
-    previous[begins[:-1]] = end_id
-    return mix(previous.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64))
+
+def _stream(keys: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row, two end marks before each, and where each token lies there.
+
+    One of the two marks is the end of the text before.
+    """
+    return (np.insert(keys, np.append(0, begins[:-1]), END),
+            np.arange(len(keys)) + 2 + np.repeat(np.arange(len(begins) - 1), np.diff(begins)))
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A spread 64-bit key of each pair of word numbers."""
+    return mix(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64))
 
 
 def _unmix(x: np.ndarray) -> np.ndarray:
@@ -151,134 +197,189 @@ def _unmix(x: np.ndarray) -> np.ndarray:
     return unshift(x, 31)
 
 
-def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
-    """Counts all words and pairs of ``docs`` and writes the model to the shared folder.
+def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
+    """Counts all words, pairs and triples of ``docs`` and writes the model to the shared folder.
 
     Words are runs of anything but ASCII white space, A-Z as a-z; each text ends
     with an end mark. Null texts are empty. The number of shards is the session's
     number of shuffle partitions. The shared folder must be a path or a store
-    that every executor can open.
+    that every executor can open. Raises OverflowError for more than 2^32
+    different words, or if pairs times words pass 2^64.
     """
     spark = docs.sparkSession
     shards, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), new_folder(spark, "ngrams")
     texts = docs.select(F.col(text_col).alias("text"))
 
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(shards, F.col("shard"))
+
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _merged(batches):
             write_array(folder, f"words-{shard}", keys)
             write_array(folder, f"word_counts-{shard}", counts)
             yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "n": [len(keys)], "total": [int(counts.sum())]})
 
-    def filled(found: dict, names: tuple[str, ...]) -> None:
-        for i in set(range(shards)) - found.keys():
+    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, keys, _ in _merged(batches):
+            write_array(folder, f"pairs-{shard}", keys)
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "n": [len(keys)]})
+
+    def offsets_of(counted: list[Row], *names: str) -> tuple[int, ...]:
+        """The number of keys before each shard; shards without keys get empty arrays."""
+        sizes = {r.shard: r.n for r in counted}
+        for i in set(range(shards)) - sizes.keys():
             for name in names:
                 write_array(folder, f"{name}-{i}", np.zeros(0))
+        return (0, *accumulate(sizes.get(i, 0) for i in range(shards)))
 
-    counted = (texts.mapInArrow(lambda b: _count(b, shards, lambda d, o: _tokens(d, o)[0]), _COUNTS)
-               .repartitionById(shards, F.col("shard")).mapInArrow(write_words, "shard int, n long, total long").collect())
-    sizes = {r.shard: (r.n, r.total) for r in counted}
-    filled(sizes, ("words", "word_counts"))
-    offsets = np.concatenate([[0], np.cumsum([sizes.get(i, (0, 0))[0] for i in range(shards)])])
-    words = int(offsets[-1])
+    spread = lambda keys: shard_cuts(keys, shards)
+    counted = by_shard(texts.mapInArrow(lambda b: _count(b, spread, lambda d, o: _tokens(d, o)[0]), _COUNTS)).mapInArrow(
+        write_words, "shard int, n long, total long").collect()
+    tokens, word_offsets = sum(r.total for r in counted), offsets_of(counted, "words", "word_counts")
+    words = word_offsets[-1]
+    if words > 1 << 32:
+        raise OverflowError(f"{words} different words; the model numbers at most 2^32")
 
     def pair_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        keys, begins = _tokens(data, offsets)
-        tables = _tables(folder, shards, False)
-        ids, which = tables.ids(keys)
-        return _pair_keys(ids[which], begins, int(tables.words.find(np.array([END]))[0]))
-
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, which = _tables(folder, shards).ids(_stream(*_tokens(data, offsets))[0])
+        return _pair_keys(found[which[:-1]], found[which[1:]])
+
+    pair_offsets = offsets_of(by_shard(texts.mapInArrow(lambda b: _count(b, spread, pair_keys), _COUNTS))
+                              .mapInArrow(write_pairs, "shard int, n long").collect(), "pairs")
+    if pair_offsets[-1] * words >= 1 << 64:
+        raise OverflowError(f"{pair_offsets[-1]} pairs of {words} words; their product must stay below 2^64")
+    bounds = _triple_bounds(pair_offsets, words)
+
+    def triple_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        tables = _tables(folder, shards)
+        stream, at = _stream(*_tokens(data, offsets))
+        found, which = tables.ids(stream)
+        ids = found[which]
+        before, of = np.unique(_pair_keys(ids[at - 2], ids[at - 1]), return_inverse=True)
+        return tables.pairs.find(before)[of].astype(np.uint64) * np.uint64(words) + ids[at].astype(np.uint64)
+
+    def write_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Writes each shard's triples; sends how many different words stand before each pair that ends one."""
+        tables = _tables(folder, shards)
         for shard, keys, counts in _merged(batches):
-            write_array(folder, f"pairs-{shard}", keys)
-            write_array(folder, f"pair_counts-{shard}", counts.astype(np.uint32))
-            pairs = _unmix(keys)
-            times = np.array([np.count_nonzero(counts == c) for c in (1, 2, 3, 4)], np.int64)
-            # Per word: how many pairs it begins that were counted once, twice, more often; how many it ends.
-            level = np.minimum(counts, 3).astype(np.uint64) - np.uint64(1)
-            facts = np.concatenate([(pairs >> np.uint64(32)) << np.uint64(2) | level, (pairs & np.uint64(0xFFFFFFFF)) << np.uint64(2) | np.uint64(3)])
-            facts, many = np.unique(facts, return_counts=True)
-            cuts = np.searchsorted(facts, offsets.astype(np.uint64) << np.uint64(2))
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if b > a:
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": pa.array([i], pa.int32()), "keys": [pack(facts[a:b])],
-                        "counts": [many[a:b].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()], "times": [times.tolist()]})
-                    times[:] = 0
+            write_array(folder, f"triples-{shard}", keys)
+            write_array(folder, f"triple_counts-{shard}", counts.astype(np.float32))
+            first = keys // np.uint64(words)
+            middle = _unmix(tables.pairs.parts[shard][(first - np.uint64(pair_offsets[shard])).astype(np.int64)]) & np.uint64(0xFFFFFFFF)
+            ends, many = np.unique(_pair_keys(middle, keys - first * np.uint64(words)), return_counts=True)
+            ends = tables.pairs.find(ends).astype(np.uint64)
+            yield from _sent(ends, many, np.searchsorted(ends, np.array(pair_offsets, np.uint64)))
+
+    def write_lefts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Writes how many words stand before each pair; sends each word's facts about its pairs."""
+        for shard, pairs, many in _merged(batches):
+            own = (pairs - np.uint64(pair_offsets[shard])).astype(np.int64)
+            lefts = np.zeros(pair_offsets[shard + 1] - pair_offsets[shard], np.uint32)
+            lefts[own] = many
+            write_array(folder, f"lefts-{shard}", lefts)
+            both = _unmix(_tables(folder, shards).pairs.parts[shard][own])
+            first, second = (both >> np.uint64(32)) * np.uint64(5), (both & np.uint64(0xFFFFFFFF)) * np.uint64(5)
+            level = np.minimum(many, 3).astype(np.uint64) - np.uint64(1)
+            one = np.ones(len(many), np.int64)
+            facts, sums = _summed(np.concatenate([first + level, second + np.uint64(3), first + np.uint64(4)]), np.concatenate([one, one, many]))
+            yield from _sent(facts, sums, np.searchsorted(facts, np.array(word_offsets, np.uint64) * np.uint64(5)))
 
     def write_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(4, np.int64)
-
-        def kept() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                times[:] += np.array(batch.column(3).to_pylist()).sum(0)
-                yield batch.select([0, 1, 2])
-
-        for shard, facts, many in _merged(kept()):
-            table = np.zeros(((offsets[shard + 1] - offsets[shard]), 4), np.int64)
-            table.ravel()[facts.astype(np.int64) - 4 * offsets[shard]] = many
+        """Per word: pairs it begins that 1, 2 or more words precede, pairs it ends, and the sum over those it begins."""
+        for shard, facts, sums in _merged(batches):
+            table = np.zeros((word_offsets[shard + 1] - word_offsets[shard], 5), np.int64)
+            table.ravel()[(facts - np.uint64(5 * word_offsets[shard])).astype(np.int64)] = sums
             write_array(folder, f"contexts-{shard}", table.ravel())
-            ends = [np.count_nonzero(table[:, 3] == c) for c in (1, 2, 3, 4)]
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "times": [times.tolist()],
-                                              "ends": [ends], "pairs": [int(table[:, 3].sum())]})
-
-    counted = (texts.mapInArrow(lambda b: _count(b, shards, pair_keys), _COUNTS)
-               .repartitionById(shards, F.col("shard")).mapInArrow(write_pairs, f"{_COUNTS}, times array<long>")
-               .repartitionById(shards, F.col("shard")).mapInArrow(write_contexts, "shard int, times array<long>, ends array<long>, pairs long").collect())
-    found = {r.shard: r for r in counted}
-    filled(found, ("contexts",))
-    # A shard of the pair table that got no pairs has no file yet.
-    for i in range(shards):
-        _ensure(folder, f"pairs-{i}"), _ensure(folder, f"pair_counts-{i}")
-    times, ends = (np.sum([r[k] for r in counted] or [[0] * 4], axis=0) for k in ("times", "ends"))
-    pairs = sum(r.pairs for r in counted)
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "n": [len(table)], "ends": [_times(table[:, 3])],
+                                              "endings": [int(table[:, 3].sum())]})
+
+    triples = by_shard(texts.mapInArrow(lambda b: _count(b, lambda keys: np.searchsorted(keys, bounds), triple_keys), _COUNTS))
+    lefts = by_shard(triples.mapInArrow(write_triples, _COUNTS))
+    counted = by_shard(lefts.mapInArrow(write_lefts, _COUNTS)).mapInArrow(
+        write_contexts, "shard int, n long, ends array<long>, endings long").collect()
+    offsets_of(counted, "contexts")
+    each_shard = spark.range(0, shards, 1, shards)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (i for batch in batches for i in batch.column(0).to_pylist()):
+            _ensure(folder, f"triples-{shard}", 0), _ensure(folder, f"triple_counts-{shard}", 0)
+            _ensure(folder, f"lefts-{shard}", pair_offsets[shard + 1] - pair_offsets[shard])
+            yield pa.RecordBatch.from_pydict({"triples": [_times(map_array(folder, f"triple_counts-{shard}", np.float32))],
+                                              "pairs": [_times(map_array(folder, f"lefts-{shard}", np.uint32))]})
+
+    times = each_shard.mapInArrow(tally, "triples array<long>, pairs array<long>").collect()
+    triple_discounts, pair_discounts = (_discounts(np.sum([r[k] for r in times], axis=0)) for k in ("triples", "pairs"))
+
+    def write_followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per pair: how often a word follows it, and the share that its triples leave to shorter contexts."""
+        for shard in (i for batch in batches for i in batch.column(0).to_pylist()):
+            size = pair_offsets[shard + 1] - pair_offsets[shard]
+            counts = map_array(folder, f"triple_counts-{shard}", np.float32)
+            first = (map_array(folder, f"triples-{shard}", np.uint64) // np.uint64(max(words, 1))).astype(np.int64) - pair_offsets[shard]
+            total = np.bincount(first, counts, size)
+            left = np.bincount(first, triple_discounts[np.minimum(counts, 3).astype(np.int64)], size)
+            write_array(folder, f"followed-{shard}", np.stack([total, left / np.maximum(total, 1)], 1).astype(np.float32).ravel())
+            yield pa.RecordBatch.from_pydict({"n": [size]})
+
+    each_shard.mapInArrow(write_followed, "n long").collect()
+    ends, endings = np.sum([r.ends for r in counted] or [[0] * 4], axis=0), sum(r.endings for r in counted)
     word_discounts = _discounts(ends)
     given = word_discounts[1] * ends[0] + word_discounts[2] * ends[1] + word_discounts[3] * (words - ends[0] - ends[1])
-    return BigramModel(folder, shards, sum(t for _, t in sizes.values()), words, pairs, tuple(_discounts(times)),
-                       tuple(word_discounts), given / pairs if pairs else 1.0)
+    return TrigramModel(folder, tokens, words, pair_offsets, endings, tuple(triple_discounts), tuple(pair_discounts),
+                        tuple(word_discounts), given / endings if endings else 1.0)
 
 
-def _ensure(folder: str, name: str) -> None:
-    from pyarrow import fs
+def _times(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return [int(np.count_nonzero(counts == c)) for c in (1, 2, 3, 4)]
 
+
+def _ensure(folder: str, name: str, size: int) -> None:
+    """Writes ``size`` 32-bit zeros under ``name`` if its shard got nothing to write."""
     store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
     if store.get_file_info(path).type == fs.FileType.NotFound:
-        write_array(folder, name, np.zeros(0))
+        write_array(folder, name, np.zeros(size, np.uint32))
 
 
-def token_scores(model: BigramModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_scores(model: TrigramModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's training count and log10 probability, and where each text's tokens begin."""
-    tables = _tables(model.folder, model.shards, True)
+    tables = _scoring_tables(model)
     keys, begins = _tokens(data, offsets)
-    found, which = tables.ids(keys)
-    known = np.maximum(found, -1)
-    # Positions ascend with keys, apart from the unknown ones.
-    seen = np.flatnonzero(found >= 0)
-    counts, contexts = np.zeros(len(known), np.int64), np.zeros((len(known), 4), np.int64)
-    counts[seen] = tables.take(tables.word_counts, tables.words, known[seen])[:, 0]
-    contexts[seen] = tables.take(tables.contexts, tables.words, known[seen], 4)
-    lower = np.full(len(known), model.spare / (model.words + 1))
+    stream, at = _stream(keys, begins)
+    found, which = tables.ids(stream)
+    ids, word, previous = found[which], which[at], which[at - 1]
+    counts = _take(tables.word_counts, tables.words, found)[:, 0]
+    contexts = _take(tables.contexts, tables.words, found, 5)
+    discounts = [np.array(d) for d in (model.word_discounts, model.pair_discounts, model.triple_discounts)]
+
+    # Single words, by how many different words they follow.
     ending = contexts[:, 3]
-    lower[seen] += (ending[seen] - np.array(model.word_discounts)[np.minimum(ending[seen], 3)]) / max(model.pairs, 1)
-    left = np.ones(len(known))
-    left[seen] = contexts[seen, :3] @ np.array(model.pair_discounts[1:]) / np.maximum(counts[seen], 1)
-    end_at = np.searchsorted(np.unique(keys), END)
-    before = np.empty_like(which)
-    before[1:] = which[:-1]
-    before[begins[:-1]] = end_at
-    higher = np.zeros(len(which))
-    both = np.flatnonzero((found[which] >= 0) & (found[before] >= 0))
-    pair = mix(found[before[both]].astype(np.uint64) << np.uint64(32) | found[which[both]].astype(np.uint64))
-    distinct, of = np.unique(pair, return_inverse=True)
-    at = tables.pairs.find(distinct)
-    met = np.flatnonzero(at >= 0)
-    times = np.zeros(len(distinct), np.int64)
-    times[met] = tables.take(tables.pair_counts, tables.pairs, at[met])[:, 0]
-    times = times[of]
-    higher[both] = (times - np.array(model.pair_discounts)[np.minimum(times, 3)]) / np.maximum(counts[before[both]], 1)
-    return counts[which], np.log10(higher + left[before] * lower[which]), begins
-
-
-def score(docs: DataFrame, model: BigramModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    chance = ((ending - discounts[0][np.minimum(ending, 3)]) / max(model.endings, 1)
+              + model.spare / (model.words + 1))[word]
+
+    # Pairs, by how many different words stand before them. The last entry stands for unknown pairs.
+    both = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+    distinct, of = np.unique(_pair_keys(ids[both], ids[both + 1]), return_inverse=True)
+    pairs = np.append(tables.pairs.find(distinct), -1)
+    pair_at = np.full(len(ids), len(distinct))
+    pair_at[both + 1] = of
+    lefts = _take(tables.lefts, tables.pairs, pairs)[:, 0].astype(np.int64)[pair_at[at]]
+    total = contexts[:, 4]
+    spare = np.where(total > 0, contexts[:, :3] @ discounts[1][1:] / np.maximum(total, 1), 1.0)
+    chance = (lefts - discounts[1][np.minimum(lefts, 3)]) / np.maximum(total, 1)[previous] + spare[previous] * chance
+
+    # Triples, by how often they occur.
+    context = pair_at[at - 1]
+    total, spare = _take(tables.followed, tables.pairs, pairs, 2).astype(float)[context].T
+    whole = np.flatnonzero((pairs[context] >= 0) & (ids[at] >= 0))
+    distinct, of = np.unique(pairs[context[whole]].astype(np.uint64) * np.uint64(model.words) + ids[at[whole]].astype(np.uint64), return_inverse=True)
+    times = np.zeros(len(at))
+    times[whole] = _take(tables.triple_counts, tables.triples, tables.triples.find(distinct))[:, 0][of]
+    chance = (times - discounts[2][np.minimum(times, 3).astype(np.int64)]) / np.maximum(total, 1) + np.where(total > 0, spare, 1.0) * chance
+    return counts[word], np.log10(chance), begins
+
+
+def score(docs: DataFrame, model: TrigramModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
     ``base_score`` is the log10 probability of the text under single words with

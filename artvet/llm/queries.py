@@ -49,7 +49,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability under a bigram model of four of five folds."""
+    """Every document's probability under a trigram model of four of five folds."""
     docs = _table(spark, folder, "documents").withColumn("held_out", _fold(5) == 1)
     model = ngram_model.train(docs.where("not held_out"))
     return ngram_model.score(docs, model).withColumn("held_out", _fold(5) == 1).select(

@@ -39,16 +39,20 @@ def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
 
 
 class SortedKeys:
-    """One sorted 64-bit key array, held as shards of equal ranges of the key space."""
+    """One sorted 64-bit key array, held as shards.
 
-    def __init__(self, folder: str, name: str, shards: int) -> None:
+    Shards are equal ranges of the key space unless ``bounds`` names the first key of each.
+    """
+
+    def __init__(self, folder: str, name: str, shards: int, bounds: np.ndarray | None = None) -> None:
         self.parts = [map_array(folder, f"{name}-{i}", np.uint64) for i in range(shards)]
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in self.parts])])
+        self.bounds = bounds
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each of the sorted ``keys`` in the whole array, or -1."""
         out = np.full(len(keys), -1, np.int64)
-        cuts = np.searchsorted(key_shard(keys, len(self.parts)), np.arange(len(self.parts) + 1))
+        cuts = shard_cuts(keys, len(self.parts)) if self.bounds is None else np.searchsorted(keys, self.bounds)
         for i, part in enumerate(self.parts):
             own = keys[cuts[i]:cuts[i + 1]]
             if len(own) and len(part):
@@ -62,14 +66,16 @@ def key_shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Ascending or small whole numbers, byte plane by byte plane, which shuffles compress well."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+def shard_cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins among sorted, evenly spread 64-bit ``keys``, and where the last one ends."""
+    return np.searchsorted(key_shard(keys, shards), np.arange(shards + 1))
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Whole numbers, byte plane by byte plane, which shuffles compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    """What ``pack`` was given."""
-    size = np.dtype(dtype).itemsize
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(dtype).ravel()
-    return np.cumsum(steps, dtype=dtype)
+def from_planes(packed: bytes, dtype: type) -> np.ndarray:
+    """What ``planes`` was given."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()

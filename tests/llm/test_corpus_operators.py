@@ -134,22 +134,29 @@ def test_bigram_probabilities_equal_a_dictionary_model(spark):
     model = ngram_model.train(docs.where("doc_id % 4 != 1"))
     tokens = {i: words(t) + ["\n"] for i, t in enumerate(texts)}
     used = [w for i, w in tokens.items() if i % 4 != 1]
-    single, pairs = Counter(w for t in used for w in t), Counter(p for t in used for p in zip(["\n", *t], t))
-    ends = Counter(y for _, y in pairs)
-    d, e = model.pair_discounts, model.word_discounts
-
-    def chance(x: str, y: str) -> float:
-        lower = (ends[y] - e[min(ends[y], 3)]) / len(pairs) + model.spare / (len(single) + 1)
-        if not single[x]:
+    single = Counter(w for t in used for w in t)
+    triples = Counter(x for t in used for x in zip(["\n", "\n", *t], ["\n", *t], t))
+    pairs = Counter((y, z) for _, y, z in triples)
+    ends = Counter(z for _, z in pairs)
+    d, e, f = model.triple_discounts, model.pair_discounts, model.word_discounts
+
+    def interpolated(counts: Counter, spare: tuple[float, ...], context: tuple, last: str, lower: float) -> float:
+        beside = [c for key, c in counts.items() if key[:-1] == context]
+        if not beside:
             return lower
-        spare = sum(d[min(c, 3)] for (a, _), c in pairs.items() if a == x)
-        return (pairs[x, y] - d[min(pairs[x, y], 3)] + spare * lower) / single[x]
+        own = counts[*context, last]
+        return (own - spare[min(own, 3)] + sum(spare[min(c, 3)] for c in beside) * lower) / sum(beside)
+
+    def chance(x: str, y: str, z: str) -> float:
+        word = (ends[z] - f[min(ends[z], 3)]) / len(pairs) + model.spare / (len(single) + 1)
+        return interpolated(triples, d, (x, y), z, interpolated(pairs, e, (y,), z, word))
 
-    assert sum(chance("the", y) for y in [*single, "never seen"]) == pytest.approx(1)
+    for context in (("on", "the"), ("\n", "\n"), ("cat", "never seen"), ("never seen", "the")):
+        assert sum(chance(*context, z) for z in [*single, "never seen"]) == pytest.approx(1)
     for r in ngram_model.score(docs, model).collect():
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in single for w in own), sum(single.values()))
-        assert r.score == pytest.approx(sum(math.log10(chance(x, y)) for x, y in zip(["\n", *own], own)))
+        assert r.score == pytest.approx(sum(math.log10(chance(*x)) for x in zip(["\n", "\n", *own], ["\n", *own], own)))
 
 
 def test_passages_with_a_few_edits_are_found(spark):

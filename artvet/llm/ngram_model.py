@@ -6,8 +6,7 @@ writes one sorted array of 64-bit keys with values beside it. Scoring tasks map
 these arrays into memory and look up whole chunks of text at once.
 
 A word's number is its place among all words, a pair's its place among all pairs.
-Triples are keyed by the number of their first two words and that of the third,
-so all that follows a pair lies together.
+Triples are kept as the sorted numbers of the words that follow each pair.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from artvet.llm.shared_arrays import SortedKeys, from_planes, map_array, planes, shard_cuts, write_array
+from artvet.llm.shared_arrays import Counts, SortedKeys, from_planes, is_written, map_array, planes, shard_cuts, write_array, write_counts
 from artvet.staging import new_folder
 from artvet.llm.words import mix, split_words, text_chunks
 
@@ -50,7 +48,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _sent(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Packed (shard, keys, counts) rows of sorted keys whose shards begin at ``cuts``."""
+    """Packed (shard, keys, counts) rows of keys that ascend within each shard; shards begin at ``cuts``."""
     rows = [(i, planes(np.diff(keys[a:b], prepend=np.uint64(0))), planes(counts[a:b].astype(np.int64)))
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     if rows:
@@ -75,6 +73,17 @@ def _count(batches: Iterator[pa.RecordBatch], cuts_of: Callable[[np.ndarray], np
         yield from _sent(keys, counts, cuts_of(keys))
 
 
+def _unmixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed rows of spread keys, packed again as what ``mix`` spread, which lies closer together."""
+    for batch in batches:
+        for shard, keys, counts in zip(*batch.to_pydict().values()):
+            keys = _unmix(np.cumsum(from_planes(keys, np.uint64), dtype=np.uint64))
+            order = np.argsort(keys)
+            cuts = np.zeros(shard + 2, np.int64)
+            cuts[-1] = len(keys)
+            yield from _sent(keys[order], from_planes(counts, np.int64)[order], cuts)
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The summed (shard, keys, counts) of a partition that holds one shard."""
     shard, held = -1, []
@@ -130,33 +139,82 @@ class _Tables:
     def pairs(self) -> SortedKeys:
         return SortedKeys(self.folder, "pairs", self.shards)
 
-    def beside(self, name: str, dtype: type) -> list[np.ndarray]:
-        return [map_array(self.folder, f"{name}-{i}", dtype) for i in range(self.shards)]
-
     def ids(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct numbers of ``keys`` (-1: unknown), and which of them each key has."""
         distinct, which = np.unique(keys, return_inverse=True)
         return self.words.find(distinct), which
 
 
+class _Followers:
+    """The words that follow each pair of one shard, and how often."""
+
+    def __init__(self, folder: str, shard: int) -> None:
+        self.begins, self.words = (map_array(folder, f"{name}-{shard}", np.uint32) for name in ("begins", "followers"))
+        self.counts = Counts(folder, f"triples-{shard}")
+
+    @staticmethod
+    def write(folder: str, shard: int, pairs: np.ndarray, words: np.ndarray, counts: np.ndarray, size: int) -> None:
+        """Writes triples sorted by pair (of ``size`` pairs in the shard) and word."""
+        write_counts(folder, f"triples-{shard}", counts)
+        write_array(folder, f"followers-{shard}", words.astype(np.uint32))
+        write_array(folder, f"begins-{shard}", np.searchsorted(pairs, np.arange(size + 1)).astype(np.uint32))
+
+    def times(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each of ``words`` follows the pair beside it: a binary search among that pair's words."""
+        low, end = self.begins[pairs].astype(np.int64), self.begins[pairs + 1].astype(np.int64)
+        high, words = end.copy(), words.astype(np.uint32)
+        going = np.flatnonzero(low < high)
+        while len(going):
+            middle = (low[going] + high[going]) // 2
+            less = self.words[middle] < words[going]
+            low[going[less]], high[going[~less]] = middle[less] + 1, middle[~less]
+            going = going[low[going] < high[going]]
+        met = np.flatnonzero(low < end)
+        met = met[self.words[low[met]] == words[met]]
+        out = np.zeros(len(pairs), np.int64)
+        out[met] = self.counts[low[met]]
+        return out
+
+
+class _Continued:
+    """Per pair of one shard: how often a word follows it, and the share that its triples leave to shorter contexts.
+
+    Only pairs that are followed more than once are stored.
+    """
+
+    def __init__(self, folder: str, shard: int, once: float) -> None:
+        self.places = map_array(folder, f"continued-{shard}", np.uint32)
+        self.values = map_array(folder, f"continued_values-{shard}", np.float32).reshape(-1, 2)
+        self.once = np.array([1.0, once])
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        if not len(self.places):
+            return np.broadcast_to(self.once, (len(places), 2))
+        places = places.astype(np.uint32)
+        at = np.minimum(np.searchsorted(self.places, places), len(self.places) - 1)
+        return np.where((self.places[at] == places)[:, None], self.values[at], self.once)
+
+
 class _ScoringTables(_Tables):
     def __init__(self, model: TrigramModel) -> None:
         super().__init__(model.folder, len(model.pair_offsets) - 1)
-        self.word_counts, self.contexts = self.beside("word_counts", np.int64), self.beside("contexts", np.int64)
-        self.lefts, self.followed = self.beside("lefts", np.uint32), self.beside("followed", np.float32)
-        self.triples = SortedKeys(self.folder, "triples", self.shards, _triple_bounds(model.pair_offsets, model.words))
-        self.triple_counts = self.beside("triple_counts", np.float32)
+        each = range(self.shards)
+        self.word_counts = [map_array(self.folder, f"word_counts-{i}", np.int64) for i in each]
+        self.contexts = [map_array(self.folder, f"contexts-{i}", np.int64).reshape(-1, 5) for i in each]
+        self.lefts = [Counts(self.folder, f"lefts-{i}") for i in each]
+        self.continued = [_Continued(self.folder, i, model.triple_discounts[1]) for i in each]
+        self.followers = [_Followers(self.folder, i) for i in each]
 
 
-def _take(parts: list[np.ndarray], keys: SortedKeys, at: np.ndarray, width: int = 1) -> np.ndarray:
-    """Rows of values beside the keys at positions ``at``, which ascend apart from -1; that has zeros."""
-    out = np.zeros((len(at), width), parts[0].dtype if parts else np.int64)
+def _take(parts: list, offsets: np.ndarray, at: np.ndarray, *width: int) -> np.ndarray:
+    """Values (``width`` of each) at places ``at`` of an array in parts; places ascend apart from -1, which has zeros."""
+    out = np.zeros((len(at), *width))
     met = np.flatnonzero(at >= 0)
-    cuts = np.searchsorted(at[met], keys.offsets)
+    cuts = np.searchsorted(at[met], offsets)
     for i, part in enumerate(parts):
         if cuts[i + 1] > cuts[i]:
             own = met[cuts[i]:cuts[i + 1]]
-            out[own] = part.reshape(-1, width)[at[own] - keys.offsets[i]]
+            out[own] = part[at[own] - offsets[i]]
     return out
 
 
@@ -221,7 +279,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
 
     def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, _ in _merged(batches):
-            write_array(folder, f"pairs-{shard}", keys)
+            write_array(folder, f"pairs-{shard}", np.sort(mix(keys)))
             yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "n": [len(keys)]})
 
     def offsets_of(counted: list[Row], *names: str) -> tuple[int, ...]:
@@ -244,7 +302,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
         found, which = _tables(folder, shards).ids(_stream(*_tokens(data, offsets))[0])
         return _pair_keys(found[which[:-1]], found[which[1:]])
 
-    pair_offsets = offsets_of(by_shard(texts.mapInArrow(lambda b: _count(b, spread, pair_keys), _COUNTS))
+    pair_offsets = offsets_of(by_shard(texts.mapInArrow(lambda b: _unmixed(_count(b, spread, pair_keys)), _COUNTS))
                               .mapInArrow(write_pairs, "shard int, n long").collect(), "pairs")
     if pair_offsets[-1] * words >= 1 << 64:
         raise OverflowError(f"{pair_offsets[-1]} pairs of {words} words; their product must stay below 2^64")
@@ -262,11 +320,12 @@ def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
         """Writes each shard's triples; sends how many different words stand before each pair that ends one."""
         tables = _tables(folder, shards)
         for shard, keys, counts in _merged(batches):
-            write_array(folder, f"triples-{shard}", keys)
-            write_array(folder, f"triple_counts-{shard}", counts.astype(np.float32))
             first = keys // np.uint64(words)
-            middle = _unmix(tables.pairs.parts[shard][(first - np.uint64(pair_offsets[shard])).astype(np.int64)]) & np.uint64(0xFFFFFFFF)
-            ends, many = np.unique(_pair_keys(middle, keys - first * np.uint64(words)), return_counts=True)
+            last = keys - first * np.uint64(words)
+            first = (first - np.uint64(pair_offsets[shard])).astype(np.int64)
+            _Followers.write(folder, shard, first, last, counts, pair_offsets[shard + 1] - pair_offsets[shard])
+            middle = _unmix(tables.pairs.parts[shard][first]) & np.uint64(0xFFFFFFFF)
+            ends, many = np.unique(_pair_keys(middle, last), return_counts=True)
             ends = tables.pairs.find(ends).astype(np.uint64)
             yield from _sent(ends, many, np.searchsorted(ends, np.array(pair_offsets, np.uint64)))
 
@@ -274,9 +333,9 @@ def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
         """Writes how many words stand before each pair; sends each word's facts about its pairs."""
         for shard, pairs, many in _merged(batches):
             own = (pairs - np.uint64(pair_offsets[shard])).astype(np.int64)
-            lefts = np.zeros(pair_offsets[shard + 1] - pair_offsets[shard], np.uint32)
+            lefts = np.zeros(pair_offsets[shard + 1] - pair_offsets[shard], np.int64)
             lefts[own] = many
-            write_array(folder, f"lefts-{shard}", lefts)
+            write_counts(folder, f"lefts-{shard}", lefts)
             both = _unmix(_tables(folder, shards).pairs.parts[shard][own])
             first, second = (both >> np.uint64(32)) * np.uint64(5), (both & np.uint64(0xFFFFFFFF)) * np.uint64(5)
             level = np.minimum(many, 3).astype(np.uint64) - np.uint64(1)
@@ -301,27 +360,32 @@ def train(docs: DataFrame, *, text_col: str = "text") -> TrigramModel:
     each_shard = spark.range(0, shards, 1, shards)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
         for shard in (i for batch in batches for i in batch.column(0).to_pylist()):
-            _ensure(folder, f"triples-{shard}", 0), _ensure(folder, f"triple_counts-{shard}", 0)
-            _ensure(folder, f"lefts-{shard}", pair_offsets[shard + 1] - pair_offsets[shard])
-            yield pa.RecordBatch.from_pydict({"triples": [_times(map_array(folder, f"triple_counts-{shard}", np.float32))],
-                                              "pairs": [_times(map_array(folder, f"lefts-{shard}", np.uint32))]})
+            size = pair_offsets[shard + 1] - pair_offsets[shard]
+            if not is_written(folder, f"begins-{shard}"):
+                _Followers.write(folder, shard, none, none, none, size)
+            if not is_written(folder, f"lefts-{shard}"):
+                write_counts(folder, f"lefts-{shard}", np.zeros(size, np.int64))
+            yield pa.RecordBatch.from_pydict({"triples": [_times(Counts(folder, f"triples-{shard}").small)],
+                                              "pairs": [_times(Counts(folder, f"lefts-{shard}").small)]})
 
     times = each_shard.mapInArrow(tally, "triples array<long>, pairs array<long>").collect()
     triple_discounts, pair_discounts = (_discounts(np.sum([r[k] for r in times], axis=0)) for k in ("triples", "pairs"))
 
-    def write_followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per pair: how often a word follows it, and the share that its triples leave to shorter contexts."""
+    def write_continued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (i for batch in batches for i in batch.column(0).to_pylist()):
-            size = pair_offsets[shard + 1] - pair_offsets[shard]
-            counts = map_array(folder, f"triple_counts-{shard}", np.float32)
-            first = (map_array(folder, f"triples-{shard}", np.uint64) // np.uint64(max(words, 1))).astype(np.int64) - pair_offsets[shard]
-            total = np.bincount(first, counts, size)
-            left = np.bincount(first, triple_discounts[np.minimum(counts, 3).astype(np.int64)], size)
-            write_array(folder, f"followed-{shard}", np.stack([total, left / np.maximum(total, 1)], 1).astype(np.float32).ravel())
-            yield pa.RecordBatch.from_pydict({"n": [size]})
-
-    each_shard.mapInArrow(write_followed, "n long").collect()
+            followers = _Followers(folder, shard)
+            counts, size = followers.counts.all(), len(followers.begins) - 1
+            pair = np.repeat(np.arange(size), np.diff(followers.begins))
+            total = np.bincount(pair, counts, size)
+            left = np.bincount(pair, triple_discounts[np.minimum(counts, 3)], size)
+            often = np.flatnonzero(total > 1)
+            write_array(folder, f"continued-{shard}", often.astype(np.uint32))
+            write_array(folder, f"continued_values-{shard}", np.stack([total[often], left[often] / total[often]], 1).astype(np.float32))
+            yield pa.RecordBatch.from_pydict({"n": [len(often)]})
+
+    each_shard.mapInArrow(write_continued, "n long").collect()
     ends, endings = np.sum([r.ends for r in counted] or [[0] * 4], axis=0), sum(r.endings for r in counted)
     word_discounts = _discounts(ends)
     given = word_discounts[1] * ends[0] + word_discounts[2] * ends[1] + word_discounts[3] * (words - ends[0] - ends[1])
@@ -334,13 +398,6 @@ def _times(counts: np.ndarray) -> list[int]:
     return [int(np.count_nonzero(counts == c)) for c in (1, 2, 3, 4)]
 
 
-def _ensure(folder: str, name: str, size: int) -> None:
-    """Writes ``size`` 32-bit zeros under ``name`` if its shard got nothing to write."""
-    store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        write_array(folder, name, np.zeros(size, np.uint32))
-
-
 def token_scores(model: TrigramModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's training count and log10 probability, and where each text's tokens begin."""
     tables = _scoring_tables(model)
@@ -348,13 +405,13 @@ def token_scores(model: TrigramModel, data: np.ndarray, offsets: np.ndarray) ->
     stream, at = _stream(keys, begins)
     found, which = tables.ids(stream)
     ids, word, previous = found[which], which[at], which[at - 1]
-    counts = _take(tables.word_counts, tables.words, found)[:, 0]
-    contexts = _take(tables.contexts, tables.words, found, 5)
+    counts = _take(tables.word_counts, tables.words.offsets, found).astype(np.int64)
+    contexts = _take(tables.contexts, tables.words.offsets, found, 5)
     discounts = [np.array(d) for d in (model.word_discounts, model.pair_discounts, model.triple_discounts)]
 
     # Single words, by how many different words they follow.
     ending = contexts[:, 3]
-    chance = ((ending - discounts[0][np.minimum(ending, 3)]) / max(model.endings, 1)
+    chance = ((ending - discounts[0][np.minimum(ending, 3).astype(np.int64)]) / max(model.endings, 1)
               + model.spare / (model.words + 1))[word]
 
     # Pairs, by how many different words stand before them. The last entry stands for unknown pairs.
@@ -363,19 +420,22 @@ def token_scores(model: TrigramModel, data: np.ndarray, offsets: np.ndarray) ->
     pairs = np.append(tables.pairs.find(distinct), -1)
     pair_at = np.full(len(ids), len(distinct))
     pair_at[both + 1] = of
-    lefts = _take(tables.lefts, tables.pairs, pairs)[:, 0].astype(np.int64)[pair_at[at]]
+    lefts = _take(tables.lefts, tables.pairs.offsets, pairs).astype(np.int64)[pair_at[at]]
     total = contexts[:, 4]
     spare = np.where(total > 0, contexts[:, :3] @ discounts[1][1:] / np.maximum(total, 1), 1.0)
     chance = (lefts - discounts[1][np.minimum(lefts, 3)]) / np.maximum(total, 1)[previous] + spare[previous] * chance
 
     # Triples, by how often they occur.
     context = pair_at[at - 1]
-    total, spare = _take(tables.followed, tables.pairs, pairs, 2).astype(float)[context].T
+    total, spare = _take(tables.continued, tables.pairs.offsets, pairs, 2)[context].T
     whole = np.flatnonzero((pairs[context] >= 0) & (ids[at] >= 0))
-    distinct, of = np.unique(pairs[context[whole]].astype(np.uint64) * np.uint64(model.words) + ids[at[whole]].astype(np.uint64), return_inverse=True)
-    times = np.zeros(len(at))
-    times[whole] = _take(tables.triple_counts, tables.triples, tables.triples.find(distinct))[:, 0][of]
-    chance = (times - discounts[2][np.minimum(times, 3).astype(np.int64)]) / np.maximum(total, 1) + np.where(total > 0, spare, 1.0) * chance
+    whole = whole[np.argsort(context[whole], kind="stable")]  # known pairs ascend with their place among the distinct ones
+    times, first = np.zeros(len(at), np.int64), pairs[context[whole]]
+    cuts = np.searchsorted(first, tables.pairs.offsets)
+    for followers, offset, a, b in zip(tables.followers, tables.pairs.offsets, cuts[:-1], cuts[1:]):
+        if b > a:
+            times[whole[a:b]] = followers.times(first[a:b] - offset, ids[at[whole[a:b]]])
+    chance = (times - discounts[2][np.minimum(times, 3)]) / np.maximum(total, 1) + np.where(total > 0, spare, 1.0) * chance
     return counts[word], np.log10(chance), begins
 
 

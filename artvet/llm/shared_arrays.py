@@ -17,10 +17,15 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
     store.create_dir(path, recursive=True)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
-        out.write(np.ascontiguousarray(values).data.cast("B") if len(values) else b"")
+        out.write(np.ascontiguousarray(values).data.cast("B") if np.size(values) else b"")
     store.move(part, f"{path}/{name}")
 
 
+def is_written(folder: str, name: str) -> bool:
+    store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    return store.get_file_info(path).type != fs.FileType.NotFound
+
+
 def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
     """The array ``name``, mapped read-only.
 
@@ -38,21 +43,40 @@ def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
         return np.memmap(copy, dtype, "r")
 
 
-class SortedKeys:
-    """One sorted 64-bit key array, held as shards.
+def write_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Writes counts in one byte each; those of 255 and more stand in a list of their own."""
+    large = np.flatnonzero(counts >= 255)
+    write_array(folder, f"{name}-large", np.stack([large, counts[large]]).astype(np.int64))
+    write_array(folder, name, np.minimum(counts, 255).astype(np.uint8))
 
-    Shards are equal ranges of the key space unless ``bounds`` names the first key of each.
-    """
 
-    def __init__(self, folder: str, name: str, shards: int, bounds: np.ndarray | None = None) -> None:
+class Counts:
+    """What ``write_counts`` wrote, looked up by an array of places."""
+
+    def __init__(self, folder: str, name: str) -> None:
+        self.small, self.large = map_array(folder, name, np.uint8), map_array(folder, f"{name}-large", np.int64).reshape(2, -1)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        out = self.small[places].astype(np.int64)
+        large = np.flatnonzero(out == 255)
+        out[large] = self.large[1, np.searchsorted(self.large[0], places[large])]
+        return out
+
+    def all(self) -> np.ndarray:
+        return self[np.arange(len(self.small))]
+
+
+class SortedKeys:
+    """One sorted 64-bit key array, held as shards of equal ranges of the key space."""
+
+    def __init__(self, folder: str, name: str, shards: int) -> None:
         self.parts = [map_array(folder, f"{name}-{i}", np.uint64) for i in range(shards)]
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in self.parts])])
-        self.bounds = bounds
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each of the sorted ``keys`` in the whole array, or -1."""
         out = np.full(len(keys), -1, np.int64)
-        cuts = shard_cuts(keys, len(self.parts)) if self.bounds is None else np.searchsorted(keys, self.bounds)
+        cuts = shard_cuts(keys, len(self.parts))
         for i, part in enumerate(self.parts):
             own = keys[cuts[i]:cuts[i + 1]]
             if len(own) and len(part):

@@ -128,7 +128,7 @@ def test_shards_move_only_into_a_new_one_and_number_their_rows(spark):
     assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in sizes.items())
 
 
-def test_bigram_probabilities_equal_a_dictionary_model(spark):
+def test_trigram_probabilities_equal_a_dictionary_model(spark):
     texts = ["the cat sat on the mat", "The cat ran", None, "", "the dog sat on the cat", "a b a b a b"] + random_texts(30)
     docs = frame(spark, texts)
     model = ngram_model.train(docs.where("doc_id % 4 != 1"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pathlib
 import re
 from collections import Counter
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from artvet.llm import (byte_bpe, chat_format, decontaminate, embedding_graph, language_id, near_duplicates, ngram_model,
                         quality, secret_scan, sharding)
+from artvet.llm.shared_arrays import Counts, write_counts
 from artvet.operators.components import connected_components
 
 ODD = [None, "", " \n\t ", "one", "two words", "ÀÉ 日本 👍", "x" * 200_000, "a b c d e", "a b c d e", "A B c d E"]
@@ -159,6 +161,18 @@ def test_trigram_probabilities_equal_a_dictionary_model(spark):
         assert r.score == pytest.approx(sum(math.log10(chance(*x)) for x in zip(["\n", "\n", *own], ["\n", *own], own)))
 
 
+def test_a_language_model_keeps_its_facts_about_words_in_a_byte_each(spark):
+    model = ngram_model.train(frame(spark, [" ".join(f"w{i}" for i in range(j, 20_000, 5)) for j in range(5)] + ["the end " * 400]))
+    size = sum(f.stat().st_size for f in pathlib.Path(model.folder.removeprefix("file:")).iterdir() if f.name.startswith(("word_counts-", "contexts-")))
+    assert model.words > 20_000 and size < 7 * model.words
+
+
+def test_counts_above_a_byte_are_kept_beside_the_others(tmp_path):
+    counts = np.array([[1, 0, 254], [255, 256, 3], [0, 1 << 40, 255]])
+    write_counts(f"file://{tmp_path}", "wide", counts.ravel())
+    assert Counts(f"file://{tmp_path}", "wide", 3)[np.array([2, 0, 1])].tolist() == counts[[2, 0, 1]].tolist()
+
+
 def test_passages_with_a_few_edits_are_found(spark):
     rng = np.random.default_rng(5)
     items = [" ".join(f"i{rng.integers(4000)}" for _ in range(n)) for n in (5, 15, 30, 60) * 5]

@@ -284,6 +284,27 @@ def test_unlike_texts_with_a_common_passage_cost_few_pairs(spark, monkeypatch):
     assert spent[2] <= 8 * spent[0]
 
 
+def test_edited_copies_of_one_text_cost_few_pairs(spark, monkeypatch):
+    """Most pairs of these copies are a little below the threshold; their outlines tell so before any join makes them."""
+    counts, confirm = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: counts.append(pairs.count()) or confirm(pairs, *rest))
+    rng, texts = np.random.default_rng(3), []
+    for i in range(300):
+        own = [f"w{j}" for j in range(150)]
+        for j in rng.choice(150, int(rng.integers(1, 7)), replace=False):
+            own[j] = f"n{i}-{j}"
+        texts.append(" ".join(own))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 85 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    groups = near_duplicates.near_duplicates(frame(spark, texts), percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in groups] == group
+    assert 1 < len(set(group)) and sum(counts[1:]) <= len(texts)
+
+
 def test_a_threshold_of_100_links_equal_sets_alone(spark):
     texts = ["a b c d e f g", "A b c d e f g", "a b c d e f h"]
     assert [r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts), percent=100).orderBy("doc_id").collect()] == [0, 0, 2]
